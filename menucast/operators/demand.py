@@ -162,17 +162,18 @@ def eligible_series(hist: DataFrame, min_observations: int = 20) -> DataFrame:
     )
 
 
-def latest_week_demand(
+def fulfilled_week_counts(
     orders: DataFrame,
     items: DataFrame,
     as_of: dt.datetime,
     weeks_back: int = 4,
 ) -> DataFrame:
-    """Fulfilled lines of each series in its latest Sunday-based week with sales.
+    """Fulfilled lines per series, calendar year and Sunday-based week of the lookback.
 
     Orders count from midnight of ``as_of``'s date minus ``7 * weeks_back``
-    days, with no upper bound. There is no places join, so orders at unknown
-    places count. Weeks are split at New Year by the calendar year.
+    days, with no upper bound; the bound is a plain comparison on the epoch
+    column, so it reaches the Parquet scan. There is no places join, so
+    orders at unknown places count.
     """
     start = epoch_seconds(dt.datetime.combine(
         as_of.date() - dt.timedelta(days=7 * weeks_back), dt.time()))
@@ -183,11 +184,15 @@ def latest_week_demand(
         (F.col("status") == F.lit(FULFILLED)) & F.col("item_id").isNotNull()
     ).select("order_id", "item_id")
     day = utc_date(F.col("created"))
-    per_week = o.join(i, "order_id").groupBy(
+    return o.join(i, "order_id").groupBy(
         "place_id", "item_id",
         F.year(day).alias("year"),
         sunday_week_number(day).alias("week"),
     ).agg(F.count(F.lit(1)).alias("n"))
+
+
+def latest_week_from_counts(per_week: DataFrame) -> DataFrame:
+    """Each series' greatest (year, week) with its count and year-week label."""
     latest = per_week.groupBy(*SERIES).agg(F.max(F.struct("year", "week", "n")).alias("m"))
     return latest.select(
         *SERIES,
@@ -196,6 +201,19 @@ def latest_week_demand(
     )
 
 
+def latest_week_demand(
+    orders: DataFrame,
+    items: DataFrame,
+    as_of: dt.datetime,
+    weeks_back: int = 4,
+) -> DataFrame:
+    """Fulfilled lines of each series in its latest Sunday-based week with sales.
+
+    Weeks are split at New Year by the calendar year.
+    """
+    return latest_week_from_counts(fulfilled_week_counts(orders, items, as_of, weeks_back))
+
+
 def order_week_labels(orders: DataFrame) -> DataFrame:
     """Calendar year, Sunday-based week number and year-week label per order."""
     day = utc_date(F.col("created"))

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from menucast.operators import approx as A
 from menucast.operators import customers as C
 from menucast.operators import explore as X
 from menucast.operators import recommend as R
@@ -274,3 +275,13 @@ def health_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
         f.users.alias("total_users"),
         C.item_details(f.catalog, f.clean).agg(F.count(F.lit(1))).scalar().alias("total_items"),
     )
+
+
+def approx_item_unique_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact purchase totals and estimated distinct buyers per item."""
+    return A.approx_item_unique_users(C.clean_events(Tables(spark, data_dir).user_events))
+
+
+def approx_active_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent event count and estimated distinct active shoppers."""
+    return A.approx_active_users(Tables(spark, data_dir).user_events, REPORT_AS_OF, ACTIVITY_LOOKBACK_DAYS)

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from menucast.operators import approx as A
 from menucast.operators import demand as D
 from menucast.operators import explore as X
 from menucast.operators import forecast as FC
@@ -277,3 +278,8 @@ def demand_training_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
         (series * weeks).alias("dense_rows"),
         D.eligible_series(hist, MIN_OBSERVATIONS).agg(F.count(F.lit(1))).scalar().alias("eligible_series"),
     )
+
+
+def approx_demand_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentiles of weekly line counts."""
+    return A.approx_quantiles(_weekly(spark, data_dir))
