@@ -28,9 +28,9 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits) + 0.0
+        return v + 0.0
     if isinstance(v, decimal.Decimal):
-        return round(float(v), digits) + 0.0
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -45,13 +45,19 @@ def _norm(v, digits: int):
         return _norm(v.asDict(), digits)
     if isinstance(v, bool):
         return v
-    if isinstance(v, int):
-        return v + 0.0 if False else int(v)
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+def _sortable(v, digits: int):
+    if isinstance(v, float):
+        return (1, round(v, digits))
+    if isinstance(v, tuple):
+        return (2, tuple(_sortable(x, digits) for x in v))
+    return (0 if v is None else 3, str(v))
+
+
+def _key(row, digits: int = 4):
+    return tuple(_sortable(x, digits) for x in row)
 
 
 def assert_same_rows(spark_df, data_dir: str, sql: str, digits: int = 6, rel: float = 1e-9):
