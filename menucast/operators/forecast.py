@@ -30,15 +30,16 @@ MODEL_SCHEMA = (
 )
 
 
-def _fit_bucket(order: tuple[int, int, int]):
+def _fit_partition(order: tuple[int, int, int], passthrough: list[str]):
     p, _, q = order
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        parts = [
-            _fit_rows(group, p, q)
-            for _, group in pdf.groupby(pdf["counts"].map(len), sort=False)
-        ]
-        return pd.concat(parts, ignore_index=True) if parts else _empty_models()
+    def fit(batches):
+        for pdf in batches:
+            for _, group in pdf.groupby(pdf["counts"].map(len), sort=False):
+                fitted = _fit_rows(group, p, q)
+                for c in passthrough:
+                    fitted[c] = group[c].to_numpy()
+                yield fitted
 
     return fit
 
@@ -85,34 +86,31 @@ def _failed(rows: pd.DataFrame, p: int, q: int) -> pd.DataFrame:
     })
 
 
-def _empty_models() -> pd.DataFrame:
-    return pd.DataFrame({c.split()[0]: [] for c in MODEL_SCHEMA.split(", ")})
-
-
 def fit_demand_models(
     hist: DataFrame,
     order: tuple[int, int, int] = (2, 1, 2),
     buckets: int | None = None,
+    passthrough: list[str] | None = None,
 ) -> DataFrame:
     """Fit ARIMA(p, 1, q) without constant to every series of ``hist``.
 
     ``hist`` has ``place_id, item_id, counts`` (the zero-filled history in
-    week order). Series are hashed into ``buckets`` groups, by default twice
-    the cluster's parallelism; a fixed-size repartition keeps adaptive
-    execution from merging the CPU-heavy but byte-light fit tasks. A failing
-    series gets status ``fit_failed`` and stops no other.
+    week order); ``passthrough`` columns are copied to the model rows, so
+    per-series metadata needs no second pass over the history. Series are
+    hash-partitioned by key into ``buckets`` partitions, by default twice the
+    cluster's parallelism, and each Arrow batch of a partition is fitted at
+    once. The fixed partition count keeps adaptive execution from merging the
+    CPU-heavy but byte-light fit tasks. A failing series gets status
+    ``fit_failed`` and stops no other.
     """
     if order[1] != 1:
         raise ValueError("only first-order differencing (d = 1) is supported")
+    passthrough = list(passthrough or [])
     spark = hist.sparkSession
     n = buckets or 2 * spark.sparkContext.defaultParallelism
-    bucketed = hist.select(*SERIES, "counts").withColumn(
-        "bucket", F.pmod(F.xxhash64(*SERIES), F.lit(n)))
-    return (
-        bucketed.repartition(n, "bucket")
-        .groupBy("bucket")
-        .applyInPandas(_fit_bucket(order), MODEL_SCHEMA)
-    )
+    series = hist.select(*SERIES, "counts", *passthrough)
+    extra = "".join(f", {f.name} {f.dataType.simpleString()}" for f in series.schema if f.name in passthrough)
+    return series.repartition(n, *SERIES).mapInPandas(_fit_partition(order, passthrough), MODEL_SCHEMA + extra)
 
 
 def point_forecasts(steps: Column) -> Column:

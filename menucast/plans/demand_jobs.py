@@ -114,13 +114,20 @@ def forecast_request_validation_job(spark: SparkSession, data_dir: str) -> DataF
 def train_models(hist: DataFrame, order: tuple[int, int, int] = DEMAND_ORDER,
                  min_observations: int = MIN_OBSERVATIONS,
                  trained_at: dt.datetime | None = None) -> DataFrame:
-    """Fit every eligible series of ``hist`` and attach its training metadata."""
+    """Fit every eligible series of ``hist`` and attach its training metadata.
+
+    One pass: eligibility is a filter on the history rows, and the metadata
+    travels through the fit with each series.
+    """
     trained_at = trained_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    eligible = D.eligible_series(hist, min_observations)
-    fit_input = hist.join(eligible.select(*D.SERIES), D.SERIES, "left_semi")
-    models = FC.fit_demand_models(fit_input, order)
-    return models.join(eligible, D.SERIES).withColumn(
-        "last_updated", F.lit(trained_at).cast("timestamp"))
+    eligible = hist.where(F.col("nonzero_weeks") >= F.lit(min_observations)).select(
+        *D.SERIES, "counts", "nonzero_weeks",
+        F.size("weeks").cast("bigint").alias("training_data_points"),
+        F.element_at("weeks", -1).alias("last_week"),
+    )
+    models = FC.fit_demand_models(eligible, order,
+                                  passthrough=["nonzero_weeks", "training_data_points", "last_week"])
+    return models.withColumn("last_updated", F.lit(trained_at).cast("timestamp"))
 
 
 def train_demand_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
