@@ -25,3 +25,13 @@ def to_money(x: Column) -> Column:
 def line_total(price: Column, quantity: Column) -> Column:
     """Exact ``price * quantity`` in decimal(38,2)."""
     return (price * quantity.cast("decimal(20,0)")).cast(MONEY_TOTAL)
+
+
+def round_half_up_double(x: Column, digits: int) -> Column:
+    """Round the binary double ``x`` to ``digits`` decimals, halves away from zero.
+
+    Scales first and rounds the product, so a mean such as 9.745, stored as
+    9.74499..., rounds to 9.74 as in float arithmetic, not by its decimal text.
+    """
+    scale = float(10 ** digits)
+    return F.round(x * F.lit(scale), 0) / F.lit(scale)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from menucast.functions.numeric import MONEY_TOTAL
+from menucast.functions.numeric import MONEY_TOTAL, round_half_up_double
 
 OK, INVALID, UNKNOWN_CUSTOMER = "ok", "invalid_request", "unknown_customer"
 DEFAULT_TOP_N, MAX_TOP_N = 3, 10
@@ -93,7 +93,7 @@ def recommendation_report(requests: DataFrame, segments: DataFrame, ranking: Dat
     score10 = F.lit(7) * F.col("total_purchases") + F.lit(3) * F.col("unique_users")
     summary = listed.groupBy("customer_id", "top_n", "effective_top_n", "status", "cluster_id").agg(
         F.count("cluster_rank").alias("n"),
-        F.avg("price").alias("avg_price"),
+        (F.sum("price").cast("double") / F.count("price")).alias("avg_price"),
         F.sum(score10).alias("score10"),
     )
     act = activity.select(
@@ -105,7 +105,7 @@ def recommendation_report(requests: DataFrame, segments: DataFrame, ranking: Dat
         "customer_id", "top_n", "effective_top_n", "status",
         F.when(is_ok, F.col("cluster_id")).alias("cluster_id"),
         F.when(is_ok, F.col("n")).alias("total_recommendations"),
-        F.when(is_ok, F.coalesce(F.round(F.col("avg_price"), 2), F.lit(0))).cast("double").alias("avg_predicted_price"),
+        F.when(is_ok, F.coalesce(round_half_up_double(F.col("avg_price"), 2), F.lit(0.0))).alias("avg_predicted_price"),
         F.when(is_ok, F.round(F.coalesce(F.col("score10"), F.lit(0)).cast(MONEY_TOTAL) / F.lit(10), 2))
         .cast("double").alias("total_popularity_score"),
         F.when(is_ok, F.concat(F.lit("Cluster "), F.col("cluster_id").cast("string"))).alias("user_segment"),

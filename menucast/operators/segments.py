@@ -52,7 +52,7 @@ def fit_segments(
     starts: int = DEFAULT_STARTS,
     max_iter: int = DEFAULT_MAX_ITER,
     tol: float = 0.0,
-    parallel_starts: int = 2,
+    parallel_starts: int = 5,
 ) -> SegmentFit:
     """Cluster the shopper vectors with k-means and keep the best of ``starts`` fits.
 

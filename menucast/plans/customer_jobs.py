@@ -21,7 +21,7 @@ from menucast.operators import segments as S
 from menucast.plans.common import ACTIVITY_LOOKBACK_DAYS, REPORT_AS_OF, bundle_path
 from menucast.plans.demand_jobs import stored_models, write_json_documents
 from menucast.sources.models import load_segment_bundle, save_segment_bundle
-from menucast.sources.store import write_table
+from menucast.sources.store import shared_dir, write_table
 from menucast.sources.tables import Tables
 
 K, SEED, STARTS, MAX_ITER = S.DEFAULT_K, S.DEFAULT_SEED, S.DEFAULT_STARTS, S.DEFAULT_MAX_ITER
@@ -48,16 +48,24 @@ class Features:
 
 
 def features(spark: SparkSession, data_dir: str) -> Features:
+    """Build the feature tables; the aggregated ones are checkpointed once.
+
+    Profiles, the matrix and the long feature cells each feed several later
+    steps (counts, moments, scaled values, vectors); checkpointing them to
+    the shared folder computes each once and cuts their lineage, so a lost
+    executor recomputes from the checkpoint rather than from the raw events.
+    """
+    shared_dir(spark)
     t = Tables(spark, data_dir)
     clean = C.clean_events(t.user_events)
     codes = C.category_codes(clean)
-    profiles = C.user_profiles(clean, codes)
-    matrix = C.user_item_matrix(clean)
+    profiles = C.user_profiles(clean, codes).checkpoint(eager=True)
+    matrix = C.user_item_matrix(clean).checkpoint(eager=True)
     items = C.item_features(matrix)
-    cells = C.feature_cells(profiles, matrix, items)
-    users = profiles.agg(F.count(F.lit(1))).scalar()
-    scaling = C.feature_scaling(cells, users)
-    size = F.lit(C.ITEM_FEATURE_OFFSET) + items.agg(F.count(F.lit(1))).scalar()
+    cells = C.feature_cells(profiles, matrix, items).checkpoint(eager=True)
+    users = F.lit(profiles.count())
+    scaling = C.feature_scaling(cells, users).checkpoint(eager=True)
+    size = F.lit(C.ITEM_FEATURE_OFFSET + items.count())
     return Features(
         clean=clean, catalog=C.catalog_day_parts(t.menu_catalog), codes=codes, profiles=profiles,
         matrix=matrix, items=items, cells=cells, scaling=scaling,
