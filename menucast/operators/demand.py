@@ -85,6 +85,33 @@ def weekly_demand(
     return weekly
 
 
+def weekly_demand_from_tables(
+    orders: DataFrame,
+    items: DataFrame,
+    places: DataFrame,
+    fulfilled_only: bool = False,
+) -> DataFrame:
+    """:func:`weekly_demand` of :func:`order_lines`, aggregated before the places join.
+
+    Places only filter unknown ids and multiply by repeated place rows, so
+    lines are counted per place, item and week first and then joined to the
+    number of rows each place id has. A hot place's orders collapse into a
+    few rows before any shuffle on the place key.
+    """
+    o = orders.where(F.col("created").isNotNull() & F.col("place_id").isNotNull()).select(
+        F.col("id").alias("order_id"), "created", "place_id")
+    i = items.where(F.col("item_id").isNotNull())
+    if fulfilled_only:
+        i = i.where(F.col("status") == F.lit(FULFILLED))
+    per_week = o.join(i.select("order_id", "item_id"), "order_id").groupBy(
+        "place_id", "item_id", monday_of(F.col("created")).alias("week_starting"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+    copies = places.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("place_id")).agg(
+        F.count(F.lit(1)).alias("copies"))
+    return per_week.join(copies, "place_id").select(
+        "place_id", "item_id", "week_starting", (F.col("n") * F.col("copies")).alias("total_orders"))
+
+
 def observed_spine(weekly: DataFrame) -> Column:
     """Sorted array of the weeks in which any series sold, as a scalar subquery."""
     return weekly.select(F.sort_array(F.collect_set("week_starting"))).scalar()

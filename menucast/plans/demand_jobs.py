@@ -25,7 +25,7 @@ from menucast.plans.common import (
     bundle_path,
 )
 from menucast.sources.models import load_demand_models, save_demand_models
-from menucast.sources.store import new_run_id, run_path, store_root, write_table
+from menucast.sources.store import new_run_id, run_path, shared_dir, store_root, write_table
 from menucast.sources.tables import Tables
 
 SINCE = dt.date(2024, 1, 1)
@@ -47,7 +47,15 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.weekly_demand(_lines(spark, data_dir))
+    t = Tables(spark, data_dir)
+    return D.weekly_demand_from_tables(t.shop_orders, t.order_items, t.places)
+
+
+def _weekly_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly demand checkpointed to the shared folder, for jobs that read it twice
+    (the observed spine and the per-series histories)."""
+    shared_dir(spark)
+    return _weekly(spark, data_dir).checkpoint(eager=True)
 
 
 def order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +70,8 @@ def weekly_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_demand_fulfilled_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly counts of lines with status exactly ``Fulfilled``."""
-    return D.weekly_demand(_lines(spark, data_dir), fulfilled_only=True)
+    t = Tables(spark, data_dir)
+    return D.weekly_demand_from_tables(t.shop_orders, t.order_items, t.places, fulfilled_only=True)
 
 
 def weekly_demand_since_job(spark: SparkSession, data_dir: str, since: dt.date = SINCE) -> DataFrame:
@@ -137,7 +146,7 @@ def train_demand_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     the returned rows are read back from the stored run.
     """
     trained_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    models = train_models(D.history(_weekly(spark, data_dir)), trained_at=trained_at)
+    models = train_models(D.history(_weekly_once(spark, data_dir)), trained_at=trained_at)
     path = bundle_path(spark, "demand_models", data_dir)
     save_demand_models(models, path, trained_at, p=DEMAND_ORDER[0], d=DEMAND_ORDER[1],
                        q=DEMAND_ORDER[2], min_observations=MIN_OBSERVATIONS)
@@ -173,7 +182,7 @@ def forecast_all_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_on_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit ARIMA(2,1,2) to each requested series on the fly; raw forecasts."""
     t = Tables(spark, data_dir)
-    hist = D.history(_weekly(spark, data_dir))
+    hist = D.history(_weekly_once(spark, data_dir))
     eff = FC.effective_steps(F.col("steps"))
     wanted = t.forecast_requests.where(
         F.col("place_id").isNotNull() & F.col("item_id").isNotNull() & (eff >= 1)
@@ -187,7 +196,7 @@ def forecast_on_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_arima111_30_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """ARIMA(1,1,1) fits of the eligible series, forecast thirty weeks ahead."""
-    hist = D.history(_weekly(spark, data_dir))
+    hist = D.history(_weekly_once(spark, data_dir))
     models = train_models(hist, EXPLORATION_ORDER).where(F.col("status") == FC.OK)
     out = models.select(*D.SERIES, "aic",
                         F.posexplode(FC.point_forecasts(F.lit(EXPLORATION_STEPS))).alias("pos", "raw"))
@@ -197,7 +206,7 @@ def forecast_arima111_30_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _training_history(spark: SparkSession, data_dir: str, cutoff: dt.date) -> tuple[DataFrame, DataFrame]:
-    weekly = _weekly(spark, data_dir)
+    weekly = _weekly_once(spark, data_dir)
     training = weekly.where(F.col("week_starting") < F.lit(cutoff))
     return weekly, D.history(training)
 
@@ -212,7 +221,7 @@ def demand_backtest_job(spark: SparkSession, data_dir: str, cutoff: dt.date = BA
 def demand_model_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, save to one path and load back the model table with its run metadata."""
     trained_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    models = train_models(D.history(_weekly(spark, data_dir)), trained_at=trained_at)
+    models = train_models(D.history(_weekly_once(spark, data_dir)), trained_at=trained_at)
     path = bundle_path(spark, "demand_models_roundtrip", data_dir)
     save_demand_models(models, path, trained_at, p=DEMAND_ORDER[0], d=DEMAND_ORDER[1],
                        q=DEMAND_ORDER[2], min_observations=MIN_OBSERVATIONS)
