@@ -86,7 +86,7 @@ def weekly_demand_since_job(spark: SparkSession, data_dir: str, since: dt.date =
 
 def dense_weekly_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly counts zero-filled on the observed spine."""
-    return D.dense_weekly_demand(_weekly(spark, data_dir))
+    return D.dense_weekly_demand(_weekly_once(spark, data_dir))
 
 
 def dense_weekly_demand_calendar_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,12 +96,12 @@ def dense_weekly_demand_calendar_job(spark: SparkSession, data_dir: str) -> Data
 
 def series_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-series zero-filled count lists, the input of model fitting."""
-    return D.series_history(_weekly(spark, data_dir))
+    return D.series_history(_weekly_once(spark, data_dir))
 
 
 def eligible_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series with enough non-zero weeks to fit a model."""
-    return D.eligible_series(D.history(_weekly(spark, data_dir)), MIN_OBSERVATIONS)
+    return D.eligible_series(D.history(_weekly_once(spark, data_dir)), MIN_OBSERVATIONS)
 
 
 def latest_week_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,12 +259,12 @@ def demand_density_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_decomposition_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly (52-week) additive decomposition of every series."""
-    return X.seasonal_decomposition(D.history(_weekly(spark, data_dir)), 52)
+    return X.seasonal_decomposition(D.history(_weekly_once(spark, data_dir)), 52)
 
 
 def seasonal_decomposition_12_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve-week additive decomposition of every series."""
-    return X.seasonal_decomposition(D.history(_weekly(spark, data_dir)), 12)
+    return X.seasonal_decomposition(D.history(_weekly_once(spark, data_dir)), 12)
 
 
 def status_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
