@@ -46,7 +46,7 @@ def store_root(spark: SparkSession) -> str:
 
 
 def new_run_id() -> str:
-    """A run id that sorts by start time and is unique across drivers."""
+    """A run id that sorts by start time and is unique across concurrent jobs."""
     now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{now}-{uuid.uuid4().hex[:8]}"
 

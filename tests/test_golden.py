@@ -1,4 +1,7 @@
-"""Small hand-made cases for week edges, zero-fill, clipping, ties and defaults."""
+"""Small hand-made cases for week edges, zero-fill, clipping, ties and defaults.
+
+All rows here (places, orders, lines, catalog items, shoppers) are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL (DuckDB over the same Parquet files).
+"""Each job against the DuckDB SQL that states its result, over the same Parquet files.
 
 Runs on the small copy with nulls, repeated rows and repeated keys, and on
 the 0.01 scale tables.
