@@ -14,9 +14,10 @@ state-space form of Harvey (1989) started at the stationary distribution, with
 the innovation variance concentrated out. Stationarity and invertibility are
 kept by mapping unconstrained parameters through partial autocorrelations
 (Barndorff-Nielsen and Schou 1973; Monahan 1984). Starting values come from
-the Hannan-Rissanen (1982) regressions and from white noise; a batched BFGS
-with numerical gradients maximizes the likelihood from both and keeps the
-better optimum. The filter's final predicted state is kept, so point forecasts
+the Hannan-Rissanen (1982) regressions and from two fixed points in the two
+usual likelihood basins of weekly counts; a batched BFGS with numerical
+gradients maximizes the likelihood from all of them and keeps the best
+optimum. The filter's final predicted state is kept, so point forecasts
 need only the coefficients, that state and the last level.
 """
 
@@ -292,6 +293,23 @@ def bfgs(x: np.ndarray, u0: np.ndarray, p: int, q: int, max_iter: int = 100,
     return u, f
 
 
+def shape_starts(p: int, q: int) -> list[np.ndarray]:
+    """Two fixed starting points, as partial autocorrelations, besides Hannan-Rissanen.
+
+    Weekly counts often have two separated likelihood modes: persistent
+    positive autocorrelation with a moving-average part close to the
+    invertibility boundary (the differencing nearly cancelled), and negative
+    autocorrelation with a moderate moving-average part. Starting in both
+    basins finds the better mode far more often than a single start.
+    """
+    def unconstrained(ar_pacf: list[float], ma_pacf: list[float]) -> np.ndarray:
+        ar = (ar_pacf + [0.0] * p)[:p]
+        ma = (ma_pacf + [0.0] * q)[:q]
+        return np.arctanh(np.array(ar + ma, dtype=float))
+
+    return [unconstrained([0.8], [0.95, -0.95]), unconstrained([-0.5], [0.5])]
+
+
 @dataclass
 class ArimaFit:
     """Fitted parameters of a batch of series; ``ok`` is False where a fit failed."""
@@ -337,10 +355,11 @@ def fit_arima(levels: np.ndarray, p: int, q: int) -> ArimaFit:
         hr_ar, hr_ma = hannan_rissanen(xs, p, q)
         u_hr = pack(hr_ar, hr_ma)
     u_hr = np.where(np.isfinite(u_hr), u_hr, 0.0)
-    starts = np.concatenate([u_hr, np.zeros((rows.size, k))])
-    u, f = bfgs(np.concatenate([xs, xs]), starts, p, q)
-    pick_second = f[rows.size:] < f[:rows.size]
-    best = np.where(pick_second[:, None], u[rows.size:], u[:rows.size])
+    starts = [u_hr] + [np.tile(start, (rows.size, 1)) for start in shape_starts(p, q)]
+    u, f = bfgs(np.concatenate([xs] * len(starts)), np.concatenate(starts), p, q)
+    f = f.reshape(len(starts), rows.size)
+    u = u.reshape(len(starts), rows.size, k)
+    best = u[np.argmin(f, axis=0), np.arange(rows.size)]
     ar, ma = unpack(best, p, q)
     with np.errstate(all="ignore"):
         loglike, sigma2, state = kalman_loglike(xs, ar, ma)
