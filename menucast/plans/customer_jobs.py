@@ -48,23 +48,25 @@ class Features:
 
 
 def features(spark: SparkSession, data_dir: str) -> Features:
-    """Build the feature tables; the aggregated ones are checkpointed once.
+    """Build the feature tables; the reused ones are checkpointed once.
 
-    Profiles, the matrix and the long feature cells each feed several later
-    steps (counts, moments, scaled values, vectors); checkpointing them to
-    the shared folder computes each once and cuts their lineage, so a lost
-    executor recomputes from the checkpoint rather than from the raw events.
+    The matrix and the long feature cells each feed several later steps
+    (item ranks, counts, moments, scaled values, vectors); checkpointing them
+    to the shared folder computes each once and cuts their lineage, so a
+    lost executor recomputes from the checkpoint rather than from the raw
+    events.
     """
     shared_dir(spark)
     t = Tables(spark, data_dir)
     clean = C.clean_events(t.user_events)
     codes = C.category_codes(clean)
-    profiles = C.user_profiles(clean, codes).checkpoint(eager=True)
+    profiles = C.user_profiles(clean, codes)
     matrix = C.user_item_matrix(clean).checkpoint(eager=True)
     items = C.item_features(matrix)
     cells = C.feature_cells(profiles, matrix, items).checkpoint(eager=True)
-    users = F.lit(profiles.count())
-    scaling = C.feature_scaling(cells, users).checkpoint(eager=True)
+    # Every profiled shopper has exactly one row of feature 0.
+    users = F.lit(cells.where(F.col("feature_idx") == 0).count())
+    scaling = C.feature_scaling(cells, users)
     size = F.lit(C.ITEM_FEATURE_OFFSET + items.count())
     return Features(
         clean=clean, catalog=C.catalog_day_parts(t.menu_catalog), codes=codes, profiles=profiles,
