@@ -47,7 +47,7 @@ class Features:
         return C.feature_vectors(self.scaled, self.size)
 
 
-def features(spark: SparkSession, data_dir: str) -> Features:
+def features(spark: SparkSession, data_dir: str, clean: DataFrame | None = None) -> Features:
     """Build the feature tables; the reused ones are checkpointed once.
 
     The matrix and the long feature cells each feed several later steps
@@ -58,7 +58,7 @@ def features(spark: SparkSession, data_dir: str) -> Features:
     """
     shared_dir(spark)
     t = Tables(spark, data_dir)
-    clean = C.clean_events(t.user_events)
+    clean = C.clean_events(t.user_events) if clean is None else clean
     codes = C.category_codes(clean)
     profiles = C.user_profiles(clean, codes)
     matrix = C.user_item_matrix(clean).checkpoint(eager=True)
@@ -155,7 +155,9 @@ def fit_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_customer_segments(spark: SparkSession, data_dir: str) -> str:
     """Train the segments and store the whole bundle; returns the bundle path."""
     trained_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    f = features(spark, data_dir)
+    # Training reads the clean events it writes, so the stored table is exactly its input.
+    clean = write_table(spark, C.clean_events(Tables(spark, data_dir).user_events), "clean_events")
+    f = features(spark, data_dir, clean)
     vectors = f.vectors().checkpoint(eager=True)
     fit = _fit(f, vectors)
     details = C.item_details(f.catalog, f.clean)
