@@ -44,6 +44,7 @@ BATCH = {
     "user_item_matrix": CJ.user_item_matrix_job,
     "item_details": CJ.item_details_job,
     "scaled_features": CJ.scaled_features_job,
+    "feature_vectors": CJ.feature_vectors_job,
     "recent_user_activity": CJ.recent_user_activity_job,
     "recommend_request_validation": CJ.recommend_request_validation_job,
     "event_data_quality": CJ.event_data_quality_job,
