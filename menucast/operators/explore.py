@@ -145,6 +145,13 @@ def status_values(orders: DataFrame, items: DataFrame) -> DataFrame:
     return per(orders, "shop_orders").unionByName(per(items, "order_items"))
 
 
+class Scalar:
+    """A count computed by its own query rather than in the row pass."""
+
+    def __init__(self, col: Column):
+        self.col = col
+
+
 def _checks(source: str | None, pairs: list[tuple[str, Column]], base: DataFrame) -> DataFrame:
     """Unpivot named counts: row-level checks in one aggregate pass over ``base``,
     the others as scalar subqueries attached to that one row."""
@@ -160,13 +167,6 @@ def _checks(source: str | None, pairs: list[tuple[str, Column]], base: DataFrame
     return out
 
 
-class Scalar:
-    """A count computed by its own query rather than in the row pass."""
-
-    def __init__(self, col: Column):
-        self.col = col
-
-
 def repeated_rows(df: DataFrame) -> Column:
     """Rows minus distinct rows, comparing all columns with nulls equal."""
     return F.lit(df.agg(F.count(F.lit(1))).scalar()) - df.distinct().agg(F.count(F.lit(1))).scalar()

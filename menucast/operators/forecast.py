@@ -195,10 +195,9 @@ def forecast_report(
     exactly in decimal and rounded half to even.
     """
     req = requests.select("place_id", "item_id", "steps").distinct()
+    metadata = ["aic", "last_week"] if with_model_metadata else []
     model_cols = models.select(
-        *SERIES, "ar", "state", "last_level", F.col("status").alias("model_status"),
-        "aic", "last_week") if with_model_metadata else models.select(
-        *SERIES, "ar", "state", "last_level", F.col("status").alias("model_status"))
+        *SERIES, "ar", "state", "last_level", F.col("status").alias("model_status"), *metadata)
     joined = (
         req.join(model_cols, SERIES, "left")
         .join(latest.select(*SERIES, "current_weekly_orders", "latest_week"), SERIES, "left")

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from menucast.functions.time import epoch_seconds
 from menucast.operators import approx as A
 from menucast.operators import demand as D
 from menucast.operators import explore as X
@@ -77,10 +78,7 @@ def weekly_demand_fulfilled_job(spark: SparkSession, data_dir: str) -> DataFrame
 def weekly_demand_since_job(spark: SparkSession, data_dir: str, since: dt.date = SINCE) -> DataFrame:
     """Weekly counts of weeks starting after ``since``; the bound reaches the order scan."""
     t = Tables(spark, data_dir)
-    start = D.first_monday_after(since)
-    orders = t.shop_orders.where(
-        F.col("created") >= F.lit(int(dt.datetime(start.year, start.month, start.day,
-                                                   tzinfo=dt.timezone.utc).timestamp())))
+    orders = t.shop_orders.where(F.col("created") >= F.lit(epoch_seconds(D.first_monday_after(since))))
     return D.weekly_demand(D.order_lines(orders, t.order_items, t.places), since=since)
 
 
