@@ -143,9 +143,11 @@ def recommendation_documents(report: DataFrame, recs: DataFrame, activity: DataF
     act = activity.select(F.col("user_id").alias("a_customer"), "total_quantity", "avg_item_price",
                           "age_group", "area", "gender", "country", "total_orders")
     joined = joined.join(act, joined["customer_id"] == act["a_customer"], "left")
-    meta = F.broadcast(metadata.select(
-        F.col("version").alias("model_version"), F.col("trained_at").alias("model_trained_at")))
-    joined = joined.join(meta)
+    # One metadata row: its values enter as scalar subqueries, not as a join.
+    joined = joined.withColumns({
+        "model_version": metadata.select(F.max("version")).scalar(),
+        "model_trained_at": metadata.select(F.max("trained_at")).scalar(),
+    })
     is_ok = F.col("status") == F.lit(OK)
     document = F.struct(
         "customer_id", "top_n", "effective_top_n", "status",

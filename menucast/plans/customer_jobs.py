@@ -232,9 +232,13 @@ def segment_model_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame
     for name, df in parts.items():
         row = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("part"), "rows")
         sizes = row if sizes is None else sizes.unionByName(row)
-    meta = b.metadata.select("version", "k", "seed", "users", "items", "cost",
-                             F.lit(len(b.model.clusterCenters())).alias("model_centres"))
-    return sizes.join(F.broadcast(meta))
+    meta = b.metadata.first()
+    return sizes.select(
+        "part", "rows",
+        F.lit(meta["version"]).alias("version"),
+        *[F.lit(meta[c]).alias(c) for c in ("k", "seed", "users", "items", "cost")],
+        F.lit(len(b.model.clusterCenters())).alias("model_centres"),
+    )
 
 
 def export_recommendation_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:

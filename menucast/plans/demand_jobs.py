@@ -224,8 +224,14 @@ def demand_model_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     save_demand_models(models, path, trained_at, p=DEMAND_ORDER[0], d=DEMAND_ORDER[1],
                        q=DEMAND_ORDER[2], min_observations=MIN_OBSERVATIONS)
     loaded = load_demand_models(spark, path)
-    meta = loaded.metadata.select("version", F.col("trained_at").alias("bundle_trained_at"), "series", "models_ok")
-    return loaded.models.select(*MODEL_COLUMNS, "state", "loglike").join(F.broadcast(meta))
+    meta = loaded.metadata.first()
+    return loaded.models.select(
+        *MODEL_COLUMNS, "state", "loglike",
+        F.lit(meta["version"]).alias("version"),
+        F.lit(meta["trained_at"]).cast("timestamp").alias("bundle_trained_at"),
+        F.lit(meta["series"]).cast("bigint").alias("series"),
+        F.lit(meta["models_ok"]).cast("bigint").alias("models_ok"),
+    )
 
 
 def export_forecast_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
