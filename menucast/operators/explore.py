@@ -38,15 +38,19 @@ def seasonal_decomposition(hist: DataFrame, period: int = 52) -> DataFrame:
         F.col("x").cast("double").alias("x"),
     )
     ordered = Window.partitionBy(*SERIES).orderBy("i")
-    first = F.lag("x", h).over(ordered)
-    last = F.lead("x", h).over(ordered)
-    window_sum = F.sum("x").over(ordered.rowsBetween(-h, h))
+    framed = rows.select(
+        "*",
+        F.lag("x", h).over(ordered).alias("first"),
+        F.lead("x", h).over(ordered).alias("last"),
+        F.sum("x").over(ordered.rowsBetween(-h, h)).alias("window_sum"),
+    )
+    first, last, window_sum = F.col("first"), F.col("last"), F.col("window_sum")
     if m % 2 == 0:
         trend = (window_sum - F.lit(0.5) * (first + last)) / F.lit(float(m))
     else:
         trend = window_sum / F.lit(float(m))
     trend = F.when(first.isNotNull() & last.isNotNull(), trend)
-    with_trend = rows.withColumn("phase", F.col("i") % m).withColumn("trend", trend)
+    with_trend = framed.withColumn("phase", F.col("i") % m).withColumn("trend", trend)
     by_phase = Window.partitionBy(*SERIES, "phase")
     phase_mean = F.avg(F.col("x") - F.col("trend")).over(by_phase)
     phase_rows = F.count(F.lit(1)).over(by_phase)
