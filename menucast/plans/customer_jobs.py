@@ -141,14 +141,14 @@ def recommend_request_validation_job(spark: SparkSession, data_dir: str) -> Data
     return R.validate_recommend_requests(Tables(spark, data_dir).recommend_requests)
 
 
-def _fit(f: Features, vectors: DataFrame) -> S.SegmentFit:
+def _fit(vectors: DataFrame) -> S.SegmentFit:
     return S.fit_segments(vectors, k=K, seed=SEED, starts=STARTS, max_iter=MAX_ITER)
 
 
 def fit_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-means centres with their sizes and the total cost, written to the store."""
     f = features(spark, data_dir)
-    fit = _fit(f, f.vectors().checkpoint(eager=True))
+    fit = _fit(f.vectors().checkpoint(eager=True))
     return write_table(spark, fit.centres, "segment_centres")
 
 
@@ -159,7 +159,7 @@ def train_customer_segments(spark: SparkSession, data_dir: str) -> str:
     clean = write_table(spark, C.clean_events(Tables(spark, data_dir).user_events), "clean_events")
     f = features(spark, data_dir, clean)
     vectors = f.vectors().checkpoint(eager=True)
-    fit = _fit(f, vectors)
+    fit = _fit(vectors)
     details = C.item_details(f.catalog, f.clean)
     ranking = S.segment_item_ranking(f.clean, fit.assignments, details)
     scaling = f.scaling.join(f.items, "feature_idx", "left").select("feature_idx", "item_id", "mean", "scale")
