@@ -118,27 +118,31 @@ def kalman_loglike(x: np.ndarray, ar: np.ndarray, ma: np.ndarray):
     """Concentrated exact log-likelihood of ARMA(p, q) for each row of ``x``.
 
     Returns ``(loglike, sigma2, state)`` where ``state`` is the predicted
-    state for the step after the last observation.
+    state for the step after the last observation. Arrays are held batch
+    last (``[r, r, B]``), so every elementwise step runs over contiguous
+    memory of the whole batch.
     """
     batch, n = x.shape
     trans, load = state_space(ar, ma)
-    rr = load[:, :, None] * load[:, None, :]
-    cov = stationary_covariance(trans, load)
-    state = np.zeros((batch, trans.shape[1]))
+    r = trans.shape[1]
+    cov = np.ascontiguousarray(stationary_covariance(trans, load).transpose(1, 2, 0))
+    load_t = np.ascontiguousarray(load.T)
+    rr = load_t[:, None, :] * load_t[None, :, :]
+    ar_pad = np.zeros((r, batch))
+    ar_pad[:ar.shape[1]] = ar.T
+    xt = np.ascontiguousarray(x.T)
+    state = np.zeros((r, batch))
     ssq = np.zeros(batch)
     log_f = np.zeros(batch)
-    ar_pad = np.zeros((batch, trans.shape[1]))
-    ar_pad[:, :ar.shape[1]] = ar
     t = 0
     while t < n:
-        f = cov[:, 0, 0]
-        v = x[:, t] - state[:, 0]
-        m = cov[:, :, 0]
-        gain = m / f[:, None]
+        f = cov[0, 0]
+        v = xt[t] - state[0]
+        gain = cov[:, 0] / f
         ssq += v * v / f
         log_f += np.log(f)
-        state = _advance(state + gain * v[:, None], ar_pad)
-        new_cov = _propagate(cov - m[:, :, None] * gain[:, None, :], ar_pad) + rr
+        state = _advance(state + gain * v, ar_pad)
+        new_cov = _propagate(cov - cov[:, 0][:, None, :] * gain[None, :, :], ar_pad) + rr
         t += 1
         settled = t % 8 == 0 and np.max(np.abs(new_cov - cov)) < 1e-11
         cov = new_cov
@@ -147,31 +151,31 @@ def kalman_loglike(x: np.ndarray, ar: np.ndarray, ma: np.ndarray):
     if t < n:
         # The filter has reached its steady state: gain and innovation
         # variance no longer change, so only the state moves.
-        f = cov[:, 0, 0]
-        gain = cov[:, :, 0] / f[:, None]
+        f = cov[0, 0]
+        gain = cov[:, 0] / f
         log_f += (n - t) * np.log(f)
         for s in range(t, n):
-            v = x[:, s] - state[:, 0]
+            v = xt[s] - state[0]
             ssq += v * v / f
-            state = _advance(state + gain * v[:, None], ar_pad)
+            state = _advance(state + gain * v, ar_pad)
     sigma2 = ssq / n
     loglike = -0.5 * n * (LOG_2PI + 1.0 + np.log(sigma2)) - 0.5 * log_f
-    return loglike, sigma2, state
+    return loglike, sigma2, np.ascontiguousarray(state.T)
 
 
 def _advance(filtered: np.ndarray, ar_pad: np.ndarray) -> np.ndarray:
-    """One transition of the companion-form state: ``T @ filtered``."""
-    nxt = ar_pad * filtered[:, :1]
-    nxt[:, :-1] += filtered[:, 1:]
+    """One transition of the companion-form state ``[r, B]``: ``T @ filtered``."""
+    nxt = ar_pad * filtered[0]
+    nxt[:-1] += filtered[1:]
     return nxt
 
 
 def _propagate(cov: np.ndarray, ar_pad: np.ndarray) -> np.ndarray:
-    """``T @ cov @ T'`` for the companion-form transition, without matrix products."""
-    left = ar_pad[:, :, None] * cov[:, :1, :]
-    left[:, :-1, :] += cov[:, 1:, :]
-    out = left[:, :, :1] * ar_pad[:, None, :]
-    out[:, :, :-1] += left[:, :, 1:]
+    """``T @ cov @ T'`` for the companion-form transition, batch last, without matrix products."""
+    left = ar_pad[:, None, :] * cov[0][None, :, :]
+    left[:-1] += cov[1:]
+    out = left[:, :1, :] * ar_pad[None, :, :]
+    out[:, :-1, :] += left[:, 1:, :]
     return out
 
 
