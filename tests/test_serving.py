@@ -93,3 +93,44 @@ def test_on_demand_forecasts_match_a_direct_fit(spark, sf0001):
         fit = A.fit_arima(np.array([hist[(place, item)]], dtype=float), 2, 2)
         expected = A.forecast_levels(fit, len(group))[0]
         assert np.allclose(group.sort_values("step")["raw"].to_numpy(), expected, rtol=1e-9)
+
+
+def test_arima111_rows_and_aic(spark, sf0001):
+    out = DJ.forecast_arima111_30_job(spark, sf0001).toPandas()
+    eligible = DJ.eligible_series_job(spark, sf0001).count()
+    assert out.groupby(["place_id", "item_id"]).size().eq(30).all()
+    assert out[["place_id", "item_id"]].drop_duplicates().shape[0] <= eligible
+    hist = {(r["place_id"], r["item_id"]): r["counts"] for r in DJ.series_history_job(spark, sf0001).collect()}
+    (place, item), group = next(iter(out.groupby(["place_id", "item_id"])))
+    fit = A.fit_arima(np.array([hist[(place, item)]], dtype=float), 1, 1)
+    assert group["aic"].iloc[0] == pytest.approx(-2 * fit.loglike[0] + 6, rel=1e-9)
+    assert np.allclose(group.sort_values("step")["raw"].to_numpy(), A.forecast_levels(fit, 30)[0], rtol=1e-9)
+
+
+def test_backtest_scores_match_a_direct_computation(spark, sf0001):
+    scores = {(r["place_id"], r["item_id"]): r for r in DJ.demand_backtest_job(spark, sf0001).collect()}
+    weekly = DJ._weekly(spark, sf0001).toPandas()
+    cutoff = DJ.BACKTEST_CUTOFF
+    train = weekly[weekly["week_starting"] < cutoff]
+    spine = sorted(train["week_starting"].unique())
+    assert scores
+    for (place, item), row in list(scores.items())[:5]:
+        s = train[(train["place_id"] == place) & (train["item_id"] == item)].set_index("week_starting")["total_orders"]
+        levels = np.array([[float(s.get(w, 0)) for w in spine]])
+        fit = A.fit_arima(levels, 2, 2)
+        pred = [max(0.0, float(_half_even(v))) for v in A.forecast_levels(fit, 12)[0]]
+        actual_rows = weekly[(weekly["place_id"] == place) & (weekly["item_id"] == item)].set_index("week_starting")
+        actual = [int(actual_rows["total_orders"].get(cutoff + dt.timedelta(days=7 * h), 0)) for h in range(12)]
+        assert row["actual_total"] == sum(actual)
+        assert row["predicted_total"] == pytest.approx(sum(pred), abs=1e-6)
+        assert row["mae"] == pytest.approx(np.mean([abs(p - a) for p, a in zip(pred, actual)]), abs=1e-6)
+
+
+def test_trained_ranking_recomputes_from_stored_segments(spark, sf0001):
+    from menucast.operators import segments as S
+    bundle = CJ.stored_segments(spark, sf0001)
+    t = Tables(spark, sf0001)
+    clean = C.clean_events(t.user_events)
+    again = S.segment_item_ranking(clean, bundle.assignments, C.item_details(C.catalog_day_parts(t.menu_catalog), clean))
+    stored = CJ.trained_segment_item_ranking_job(spark, sf0001)
+    assert stored.exceptAll(again).count() == 0 and again.exceptAll(stored).count() == 0
