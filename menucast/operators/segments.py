@@ -108,7 +108,12 @@ def cluster_centres(vectors: DataFrame, assignments: DataFrame) -> DataFrame:
             lambda i: F.coalesce(F.try_element_at(F.col("m"), i), F.lit(0.0)) / F.col("members"),
         ).alias("centre"),
     )
-    cost = assign_segments(vectors, dense, with_distance=True).agg(F.sum("distance")).scalar()
+    # With every centre the exact mean of its members, the within-cluster sum
+    # of squares is sum ||x||^2 - sum over clusters of members * ||c||^2.
+    norm2 = F.aggregate("values", F.lit(0.0), lambda a, v: a + v * v)
+    total = vectors.agg(F.sum(norm2)).scalar()
+    explained = dense.agg(F.sum(F.col("members") * F.aggregate("centre", F.lit(0.0), lambda a, x: a + x * x))).scalar()
+    cost = F.greatest(total - explained, F.lit(0.0))
     return dense.select("cluster", "members", "centre", cost.alias("cost"))
 
 
