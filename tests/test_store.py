@@ -48,3 +48,19 @@ def test_missing_bundle_is_reported(spark):
     except FileNotFoundError:
         return
     raise AssertionError("loading an empty bundle path must fail")
+
+
+def test_demand_model_roundtrip_job_returns_the_trained_models(spark, data_root):
+    import os
+
+    from menucast.operators import demand as D
+    from menucast.plans import demand_jobs as DJ
+
+    sf = os.path.join(data_root, "sf0.001")
+    loaded = DJ.demand_model_roundtrip_job(spark, sf)
+    cols = ["place_id", "item_id", "ar", "ma", "sigma2", "aic", "last_level", "training_data_points",
+            "nonzero_weeks", "last_week", "status"]
+    fresh = DJ.train_models(D.history(DJ._weekly(spark, sf))).select(*cols)
+    assert loaded.select(*cols).exceptAll(fresh).count() == 0
+    assert fresh.exceptAll(loaded.select(*cols)).count() == 0
+    assert loaded.select("version").distinct().count() == 1
