@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import sys
+import types
+from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 BATCH_CHARS = 4_000_000
+T = TypeVar("T")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,6 +28,19 @@ def tokenizer_path(folder: str | None, file_name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], file_name)
 
 
+def per_worker(make: Callable[[str], T], path: str) -> T:
+    """``make(path)``, made once in each Python worker.
+
+    Spark runs many tasks in one worker but unpickles this package for each of
+    them, so objects that should outlive a task are kept in a module of their own.
+    """
+    kept = sys.modules.setdefault("menucast_worker", types.ModuleType("menucast_worker")).__dict__
+    key = f"{make.__name__}:{path}"
+    if key not in kept:
+        kept[key] = make(path)
+    return kept[key]
+
+
 def free_name(table: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``table`` has it."""
     taken = {c.lower() for c in table.columns}

@@ -18,14 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from menucast.llm.common import list_array, read_table, text_slices, tokenizer_path
+from menucast.llm.common import list_array, per_worker, read_table, text_slices, tokenizer_path
 from menucast.sources.store import new_run_id, run_path, store_root
 
 END_ID = 1
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 WORD_END = "</w>"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
+# ASCII punctuation that a tokenizer never joins to the letters before it.
+CLOSING = ".,;:!?%$#&*|)]}\""
 
 
 def only_letters(word: str) -> bool:
@@ -38,7 +40,8 @@ class WordEncoder:
     The tokenizer sees each different word once and the ids of a text are the
     ids of its words in turn, which is what it gives for the whole text. Words
     of letters only are encoded together in one call and cut at their word-end
-    tokens; a full stop or comma after letters is always a word of its own.
+    tokens; punctuation behind letters is always a word of its own. The first
+    ``CACHED_WORDS`` words stay known, which are mostly the frequent ones.
     """
 
     def __init__(self, path: str):
@@ -53,15 +56,20 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         words = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
         new = set().union(*words).difference(self.known)
-        closed = [w for w in new if w[-1:] in (".", ",") and only_letters(w[:-1])]
-        self._learn(new.difference(closed) | ({*(w[:-1] for w in closed), ".", ","} - self.known.keys()))
-        for w in closed:
-            self.known[w] = self.known[w[:-1]] + self.known[w[-1]]
+        stems = {w: w.rstrip(CLOSING) for w in new}
+        closed = {w: stem for w, stem in stems.items() if len(stem) < len(w) and only_letters(stem)}
+        parts = new.difference(closed).union(closed.values(), (w[len(stem):] for w, stem in closed.items()))
+        parts.difference_update(self.known)
+        self._learn(parts)
+        for w, stem in closed.items():
+            self.known[w] = self.known[stem] + self.known[w[len(stem):]]
         known = self.known.__getitem__
-        return [b"".join(map(known, ws)) for ws in words]
+        ids = [b"".join(map(known, ws)) for ws in words]
+        if len(self.known) > CACHED_WORDS:
+            for w in new | parts:
+                self.known.pop(w, None)
+        return ids
 
     def _learn(self, words: Iterable[str]) -> None:
         plain, other = [], []
@@ -76,8 +84,10 @@ class WordEncoder:
                 continue
             data, starts = ids.tobytes(), [0, *(ends * 4).tolist()]
             self.known.update((w, data[a:b]) for w, a, b in zip(part, starts, starts[1:], strict=False))
-        for w, e in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
-            self.known[w] = np.array(e.ids, "<u4").tobytes()
+        for i in range(0, len(other), 1000):
+            part = other[i:i + 1000]
+            for w, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
+                self.known[w] = np.array(e.ids, "<u4").tobytes()
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_dir: str | None = None,
@@ -87,7 +97,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_dir: str | None = No
     A null text counts as empty. An empty table gives files without rows.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_path(tokenizer_dir, tokenizer_file))
+        encoder = per_worker(WordEncoder, tokenizer_path(tokenizer_dir, tokenizer_file))
         end, start = np.array([end_id], "<u4").tobytes(), 0
         for batch in batches:
             for rows, texts in text_slices(batch):
@@ -116,10 +126,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.parquet(path).select("*", F.col("_metadata.file_path").alias("file"))
     sizes = files.groupBy("file").agg(F.min("doc_id").alias("first"), F.sum("n_tokens").alias("tokens"))
-    # One row per file, so this window over all of them stays small.
+    # One row per file, so a window over all of them stays small.
     before = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("file", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("before"))
-    return files.join(starts, "file").select(
+    # They are broadcast, so that the ids are not shuffled.
+    return files.join(F.broadcast(starts), "file").select(
         "doc_id", (F.col("before") + F.col("file_start")).alias("start"), "n_tokens", "ids")
 
 
