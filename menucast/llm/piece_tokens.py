@@ -9,7 +9,7 @@ piece or steps back. Positions from which no valid continuation exists are set i
 bitfield and not tried again.
 
 No piece holds a space mark after another character, so a text is encoded word
-by word, and each different word only once per task.
+by word, and frequent words only once.
 """
 
 from __future__ import annotations
@@ -22,11 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from menucast.llm.common import list_array, read_table, text_slices, tokenizer_path
+from menucast.llm.common import list_array, per_worker, read_table, text_slices, tokenizer_path
 
 SPACE = "▁"
-CACHED_WORDS = 1_000_000
-CACHED_PAIRS = 2_000_000
+CACHED_WORDS = 300_000
+CACHED_PAIRS = 500_000
 WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 MODEL_FILE = "piece_bpe_32k.model"
 
@@ -136,11 +136,14 @@ class PieceEncoder:
             return b""
         words = WORDS.findall(SPACE + text.replace(" ", SPACE))
         known = self.known
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        for word in set(words).difference(known):
+        new = set(words).difference(known)
+        for word in new:
             known[word] = np.array(self.encode_word(word), np.int32).tobytes()
-        return b"".join(map(known.__getitem__, words))
+        ids = b"".join(map(known.__getitem__, words))
+        if len(known) > CACHED_WORDS:  # the first words stay, which are mostly the frequent ones
+            for word in new:
+                del known[word]
+        return ids
 
 
 def encode_pieces(docs: DataFrame, model_dir: str | None = None, model_file: str = MODEL_FILE) -> DataFrame:
@@ -149,7 +152,7 @@ def encode_pieces(docs: DataFrame, model_dir: str | None = None, model_file: str
     A null or empty text has no ids.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer_path(model_dir, model_file))
+        encoder = per_worker(PieceEncoder, tokenizer_path(model_dir, model_file))
         for batch in batches:
             for rows, texts in text_slices(batch):
                 ids = list_array([encoder.encode(t) for t in texts], np.int32, pa.int32())
