@@ -49,10 +49,8 @@ def category_codes(clean: DataFrame) -> DataFrame:
     Labels are exact text: nothing is trimmed or case-folded, and ``Unknown``
     sorts among the others. One window per field over its distinct labels.
     """
-    labels = None
-    for c in PROFILE_FIELDS:
-        part = clean.select(F.lit(c).alias("column"), F.col(c).alias("label")).distinct()
-        labels = part if labels is None else labels.unionByName(part)
+    fields = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("label")) for c in PROFILE_FIELDS])
+    labels = clean.select(F.inline(fields)).distinct()
     order = Window.partitionBy("column").orderBy("label")
     return labels.select("column", "label", (F.dense_rank().over(order) - 1).cast("int").alias("code"))
 
@@ -125,23 +123,22 @@ def feature_cells(profiles: DataFrame, matrix: DataFrame, items: DataFrame) -> D
 def feature_scaling(cells: DataFrame, users: Column) -> DataFrame:
     """Per feature: mean over all shoppers (absent cells 0) and population scale.
 
-    The variance is a second pass around the mean; a feature whose values are
-    all equal, absent zeros included, has scale 1.
+    A feature whose values are all equal, absent zeros included, has scale 1. One
+    aggregate with partial sums per task gives all moments, so a feature that
+    every shopper has is never gathered in one place.
     """
     stats = cells.groupBy("feature_idx").agg(
-        F.count(F.lit(1)).alias("cells"),
-        F.sum("value").alias("total"),
-        F.min("value").alias("lo"),
-        F.max("value").alias("hi"),
+        F.count("value").cast("double").alias("cells"), F.avg("value").alias("own_mean"),
+        F.var_pop("value").alias("own_var"), F.min("value").alias("lo"), F.max("value").alias("hi"),
     ).withColumn("n", users.cast("double"))
-    stats = stats.withColumn("mean", F.col("total") / F.col("n"))
-    spread = cells.join(stats.select("feature_idx", "mean"), "feature_idx").groupBy("feature_idx").agg(
-        F.sum(F.pow(F.col("value") - F.col("mean"), 2)).alias("m2"))
+    stats = stats.withColumn("mean", F.col("own_mean") * F.col("cells") / F.col("n"))
     absent = F.col("n") - F.col("cells")
     lo = F.when(absent > 0, F.least(F.col("lo"), F.lit(0.0))).otherwise(F.col("lo"))
     hi = F.when(absent > 0, F.greatest(F.col("hi"), F.lit(0.0))).otherwise(F.col("hi"))
-    var = (F.col("m2") + absent * F.pow(F.col("mean"), 2)) / F.col("n")
-    return stats.join(spread, "feature_idx").select(
+    # Squares around the mean of all shoppers: of the stored cells, and of the absent zeros.
+    var = (F.col("cells") * (F.col("own_var") + F.pow(F.col("own_mean") - F.col("mean"), 2))
+           + absent * F.pow(F.col("mean"), 2)) / F.col("n")
+    return stats.select(
         F.col("feature_idx").cast("int").alias("feature_idx"),
         "mean",
         F.when(lo == hi, F.lit(1.0)).otherwise(F.sqrt(var)).alias("scale"),
@@ -149,13 +146,34 @@ def feature_scaling(cells: DataFrame, users: Column) -> DataFrame:
 
 
 def scaled_features(cells: DataFrame, scaling: DataFrame) -> DataFrame:
-    """Standardized value of every stored feature cell."""
-    return cells.join(scaling, "feature_idx").select(
+    """Standardized value of every stored feature cell.
+
+    The six profile features, which every shopper has, meet their six scaling
+    rows in a broadcast; only item cells are shuffled by feature.
+    """
+    of_profile = F.col("feature_idx") < ITEM_FEATURE_OFFSET
+    joined = cells.where(of_profile).join(F.broadcast(scaling.where(of_profile)), "feature_idx").unionByName(
+        cells.where(~of_profile).join(scaling.where(~of_profile), "feature_idx"))
+    return joined.select(
         "user_id", "feature_idx", "value", "mean", "scale",
         ((F.col("value") - F.col("mean")) / F.col("scale")).alias("z"),
     )
 
 
+def stored_space_cells(clean: DataFrame, codes: DataFrame, scaling: DataFrame) -> DataFrame:
+    """Scaled feature cells of shoppers in the feature space of a stored bundle.
+
+    Items that the bundle lacks are left out; a profile label that its
+    dictionary lacks takes the code of ``Unknown``, or 0 without one.
+    """
+    profiles = user_profiles(clean, codes)
+    for c in PROFILE_FIELDS:
+        unknown = codes.where((F.col("column") == c) & (F.col("label") == UNKNOWN_LABEL)).agg(F.max("code")).scalar()
+        profiles = profiles.withColumn(f"{c}_code", F.coalesce(f"{c}_code", unknown, F.lit(0)))
+    items = scaling.where(F.col("item_id").isNotNull()).select("item_id", "feature_idx")
+    return scaled_features(feature_cells(profiles, user_item_matrix(clean), items), scaling.drop("item_id"))
+
+
 def feature_vectors(scaled: DataFrame, size: Column) -> DataFrame:
     """One sparse vector per shopper: ``value / scale`` at its non-zero features.
 

@@ -22,6 +22,7 @@ from menucast.functions.time import (
 
 SERIES = ["place_id", "item_id"]
 FULFILLED = "Fulfilled"
+FIRST_MILLIS = 100_000_000_000  # line times from here on are epoch milliseconds, smaller ones seconds
 
 
 def order_lines(orders: DataFrame, items: DataFrame, places: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def order_lines(orders: DataFrame, items: DataFrame, places: DataFrame) -> DataF
 
     Inner joins on ``orders.id = items.order_id`` and ``orders.place_id =
     places.id``: null keys never match and repeated rows on any side multiply.
-    Times become UTC timestamps; statuses and titles are copied unchanged.
+    Times become UTC timestamps, line times from seconds or milliseconds; statuses and titles are copied unchanged.
     """
     o = orders.select(
         F.col("id").alias("order_id"),
@@ -39,7 +40,8 @@ def order_lines(orders: DataFrame, items: DataFrame, places: DataFrame) -> DataF
     )
     i = items.select(
         F.col("id").alias("line_id"),
-        F.timestamp_seconds("created").alias("line_created"),
+        F.when(F.col("created") >= FIRST_MILLIS, F.timestamp_millis("created"))
+        .otherwise(F.timestamp_seconds("created")).alias("line_created"),
         F.col("title").alias("item_title"),
         "item_id",
         "order_id",
@@ -250,3 +252,81 @@ def order_week_labels(orders: DataFrame) -> DataFrame:
         sunday_week_number(day).alias("week_number"),
         week_label(F.year(day), sunday_week_number(day)).alias("week_label"),
     )
+
+
+def latest_week_by_report_date(orders: DataFrame, items: DataFrame, report_dates: list[dt.date],
+                               weeks_back: int = 4) -> DataFrame:
+    """``latest_week_demand`` as it read at midnight of each report date, without any later order.
+
+    Lines are counted per series and day once; a day's counts then go to the
+    few reports whose lookback holds it.
+    """
+    days = 7 * weeks_back
+    start = epoch_seconds(min(report_dates) - dt.timedelta(days=days))
+    end = epoch_seconds(max(report_dates))
+    o = orders.where((F.col("created") >= start) & (F.col("created") < end) & F.col("place_id").isNotNull()).select(
+        F.col("id").alias("order_id"), utc_date(F.col("created")).alias("day"), "place_id")
+    i = items.where((F.col("status") == FULFILLED) & F.col("item_id").isNotNull()).select("order_id", "item_id")
+    per_day = o.join(i, "order_id").groupBy(*SERIES, "day").agg(F.count(F.lit(1)).alias("n"))
+    reports = F.filter(F.array(*map(F.lit, sorted(set(report_dates)))),
+                       lambda r: (F.col("day") < r) & (F.col("day") >= F.date_sub(r, days)))
+    latest = per_day.select("*", F.explode(reports).alias("report_date")).groupBy(
+        "report_date", *SERIES, F.year("day").alias("year"), sunday_week_number(F.col("day")).alias("week")).agg(
+        F.sum("n").alias("n")).groupBy("report_date", *SERIES).agg(F.max(F.struct("year", "week", "n")).alias("m"))
+    return latest.select("report_date", *SERIES, F.col("m.n").alias("current_weekly_orders"),
+                         week_label(F.col("m.year"), F.col("m.week")).alias("latest_week"))
+
+
+def _differs(column: str) -> Column:
+    """Whether a group's values of ``column`` differ, null being a value."""
+    filled = F.count(column)
+    return F.coalesce(F.min(column) != F.max(column), F.lit(False)) | ((filled > 0) & (filled < F.count(F.lit(1))))
+
+
+def checked_order_lines(orders: DataFrame, items: DataFrame, places: DataFrame) -> DataFrame:
+    """One row per line id: its order, item, place and time, or the ``reason`` why it is unusable.
+
+    Rows with one id are one line or one order, so repeats never multiply.
+    ``fulfilled`` says whether any row of the line is fulfilled.
+    """
+    o = orders.groupBy(F.col("id").alias("order_id")).agg(
+        F.min("place_id").alias("place_id"), F.min("created").alias("created"),
+        (_differs("place_id") | _differs("created")).alias("order_conflict"))
+    known = places.select(F.col("id").alias("place_id"), F.lit(True).alias("known_place")).distinct()
+    o = o.join(known, "place_id", "left").withColumn("known_order", F.lit(True))
+    i = items.groupBy(F.col("id").alias("line_id")).agg(
+        F.min("order_id").alias("order_id"), F.min("item_id").alias("item_id"),
+        (_differs("order_id") | _differs("item_id")).alias("line_conflict"),
+        F.coalesce(F.bool_or(F.col("status") == FULFILLED), F.lit(False)).alias("fulfilled"))
+    reason = (
+        F.when(F.col("line_conflict"), "line_conflict").when(F.col("item_id").isNull(), "no_item")
+        .when(F.col("known_order").isNull(), "no_order").when(F.col("order_conflict"), "order_conflict")
+        .when(F.coalesce("created", F.lit(0)) == 0, "no_time").when(F.col("known_place").isNull(), "no_place"))
+    rows = i.join(o, "order_id", "left").withColumn("reason", reason)
+    usable = F.col("reason").isNull()
+    return rows.select(
+        "line_id", *[F.when(usable, F.col(c)).alias(c) for c in ("order_id", "item_id", "place_id")],
+        F.when(usable, F.timestamp_seconds("created")).alias("order_created"), "fulfilled", "reason")
+
+
+def items_bought_together(items: DataFrame) -> DataFrame:
+    """Pairs of items that share fulfilled orders, with their ``lift`` over chance.
+
+    An order is the set of its items. Orders with the same set are counted
+    first, so pairs are formed once per different set; a set is at most as long as
+    the list of items on sale.
+    """
+    lines = items.where((F.col("status") == FULFILLED) & F.col("order_id").isNotNull() & F.col("item_id").isNotNull())
+    baskets = lines.groupBy("order_id").agg(F.sort_array(F.collect_set("item_id")).alias("items")).groupBy("items").agg(
+        F.count(F.lit(1)).alias("orders"))
+    single = baskets.select(F.explode("items").alias("item"), "orders").groupBy("item").agg(F.sum("orders").alias("orders"))
+    total = baskets.agg(F.sum("orders")).scalar()
+    first = baskets.select("orders", "items", F.posexplode("items").alias("at", "item_a"))
+    rest = F.slice("items", F.col("at") + 2, F.size("items"))
+    pairs = first.select("orders", "item_a", F.explode(rest).alias("item_b")).groupBy("item_a", "item_b").agg(
+        F.sum("orders").alias("orders_together"))
+    a = single.toDF("item_a", "orders_a")
+    b = single.toDF("item_b", "orders_b")
+    lift = F.col("orders_together").cast("double") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.join(a, "item_a").join(b, "item_b").select(
+        "item_a", "item_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))

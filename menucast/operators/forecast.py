@@ -23,6 +23,8 @@ from menucast.operators.demand import SERIES
 
 OK, FIT_FAILED, NO_MODEL, INVALID = "ok", "fit_failed", "no_model", "invalid_request"
 DEFAULT_STEPS = 12
+STEPS_PER_RUN = 256
+SERIES_PER_FIT = 256  # bounds the memory of one fit
 
 MODEL_SCHEMA = (
     "place_id bigint, item_id bigint, p int, d int, q int, ar array<double>, ma array<double>, "
@@ -35,11 +37,13 @@ def _fit_partition(order: tuple[int, int, int], passthrough: list[str]):
 
     def fit(batches):
         for pdf in batches:
-            for _, group in pdf.groupby(pdf["counts"].map(len), sort=False):
-                fitted = _fit_rows(group, p, q)
-                for c in passthrough:
-                    fitted[c] = group[c].to_numpy()
-                yield fitted
+            for _, alike in pdf.groupby(pdf["counts"].map(len), sort=False):
+                for start in range(0, len(alike), SERIES_PER_FIT):
+                    group = alike.iloc[start:start + SERIES_PER_FIT]
+                    fitted = _fit_rows(group, p, q)
+                    for c in passthrough:
+                        fitted[c] = group[c].to_numpy()
+                    yield fitted
 
     return fit
 
@@ -113,31 +117,55 @@ def fit_demand_models(
     return series.repartition(n, *SERIES).mapInPandas(_fit_partition(order, passthrough), MODEL_SCHEMA + extra)
 
 
+def next_state(state: Column) -> Column:
+    """The companion-form state one step on: ``s'[i] = ar[i] * s[0] + s[i + 1]``."""
+    return F.transform(
+        F.sequence(F.lit(0), F.size(state) - 1),
+        lambda i: F.coalesce(F.get(F.col("ar"), i), F.lit(0.0)) * state[0]
+        + F.coalesce(F.get(state, i + 1), F.lit(0.0)),
+    )
+
+
+def forecast_total(steps: Column) -> Column:
+    """The exact sum of the rounded, clipped forecasts for steps 1..``steps``.
+
+    Keeps only the running sum, so its time grows with the number of steps.
+    """
+    zero = F.lit(0).cast("decimal(38,2)")
+    init = F.struct(F.col("state").alias("s"), F.col("last_level").alias("lvl"), zero.alias("total"))
+
+    def step(acc: Column, _h: Column) -> Column:
+        lvl = acc["lvl"] + acc["s"][0]
+        total = (acc["total"] + to_money(clip_round(lvl))).cast("decimal(38,2)")
+        return F.struct(next_state(acc["s"]).alias("s"), lvl.alias("lvl"), total.alias("total"))
+
+    return F.when(steps >= 1, F.aggregate(F.sequence(F.lit(1), steps), init, step, lambda a: a["total"]))
+
+
 def point_forecasts(steps: Column) -> Column:
     """Level forecasts for steps 1..``steps`` from a model row's stored state.
 
-    The companion-form state moves as ``s'[i] = ar[i] * s[0] + s[i + 1]``; the
-    differenced forecast is ``s[0]`` and levels accumulate from
-    ``last_level``. Runs as a JVM-side fold over an array.
+    The differenced forecast is the state's first entry, and levels accumulate
+    from ``last_level``. Runs as a JVM-side fold over an array; steps are gathered
+    in runs of ``STEPS_PER_RUN``, so that long lists are not copied at every step.
     """
     init = F.struct(
         F.col("state").alias("s"),
         F.col("last_level").alias("lvl"),
         F.array().cast("array<double>").alias("out"),
+        F.array().cast("array<array<double>>").alias("runs"),
     )
 
     def step(acc: Column, _h: Column) -> Column:
-        head = acc["s"][0]
-        nxt = F.transform(
-            F.sequence(F.lit(0), F.size(acc["s"]) - 1),
-            lambda i: F.coalesce(F.get(F.col("ar"), i), F.lit(0.0)) * head
-            + F.coalesce(F.get(acc["s"], i + 1), F.lit(0.0)),
-        )
-        lvl = acc["lvl"] + head
-        return F.struct(nxt.alias("s"), lvl.alias("lvl"),
-                        F.concat(acc["out"], F.array(lvl)).alias("out"))
+        lvl = acc["lvl"] + acc["s"][0]
+        full = F.size(acc["out"]) >= STEPS_PER_RUN
+        return F.struct(
+            next_state(acc["s"]).alias("s"), lvl.alias("lvl"),
+            F.when(full, F.array(lvl)).otherwise(F.concat(acc["out"], F.array(lvl))).alias("out"),
+            F.when(full, F.concat(acc["runs"], F.array(acc["out"]))).otherwise(acc["runs"]).alias("runs"))
 
-    return F.when(steps >= 1, F.aggregate(F.sequence(F.lit(1), steps), init, step, lambda a: a["out"]))
+    return F.when(steps >= 1, F.aggregate(
+        F.sequence(F.lit(1), steps), init, step, lambda a: F.concat(F.flatten(a["runs"]), a["out"])))
 
 
 def forecast_demand(models: DataFrame, as_of: dt.date, steps: int = DEFAULT_STEPS) -> DataFrame:
@@ -211,8 +239,7 @@ def forecast_report(
     )
     with_status = joined.withColumn("effective_steps", eff).withColumn("status", status)
     is_ok = F.col("status") == F.lit(OK)
-    predicted = F.transform(point_forecasts(F.col("effective_steps")), lambda x: to_money(clip_round(x)))
-    total = F.aggregate(predicted, F.lit(0).cast("decimal(38,2)"), lambda a, x: a + x)
+    total = forecast_total(F.col("effective_steps"))
     scored = with_status.withColumn("_total", F.when(is_ok, total))
     average = F.bround(F.col("_total") / F.col("effective_steps"), 2)
     current = F.coalesce(F.col("current_weekly_orders"), F.lit(0).cast("bigint"))
@@ -243,7 +270,7 @@ def backtest_scores(
     """Score each ``ok`` model's clipped forecasts against the held-out weeks.
 
     Step h targets the week starting ``cutoff + 7 (h - 1)`` days; a week
-    without sales counts as 0. Sums and means are exact in decimal.
+    without sales counts as 0. Sums are exact in decimal.
     """
     ok = models.where(F.col("status") == F.lit(OK))
     preds = ok.select(*SERIES, F.posexplode(point_forecasts(F.lit(horizon))).alias("pos", "raw"))
@@ -258,7 +285,7 @@ def backtest_scores(
     scored = preds.join(actual, [*SERIES, "week_starting"], "left").withColumn(
         "actual", F.coalesce(F.col("actual"), F.lit(0).cast("bigint")))
     return scored.groupBy(*SERIES).agg(
-        F.avg(F.abs(F.col("predicted") - F.col("actual"))).cast("double").alias("mae"),
+        (F.sum(F.abs(F.col("predicted") - F.col("actual"))).cast("double") / F.lit(horizon)).alias("mae"),
         F.sum("actual").cast("bigint").alias("actual_total"),
         F.sum("predicted").cast("double").alias("predicted_total"),
     )

@@ -99,15 +99,13 @@ def cluster_centres(vectors: DataFrame, assignments: DataFrame) -> DataFrame:
     members = assignments.groupBy("cluster").agg(F.count(F.lit(1)).alias("members"))
     entries = vectors.join(assignments, "user_id").select(
         "cluster", F.explode(F.arrays_zip("indices", "values")).alias("e"))
-    sums = entries.groupBy("cluster", F.col("e.indices").alias("idx")).agg(F.sum("e.values").alias("s"))
-    per_cluster = sums.groupBy("cluster").agg(F.map_from_entries(F.collect_list(F.struct("idx", "s"))).alias("m"))
-    dense = members.join(per_cluster, "cluster", "left").withColumn("size", size).select(
-        "cluster", "members",
-        F.transform(
-            F.sequence(F.lit(0), F.col("size") - 1),
-            lambda i: F.coalesce(F.try_element_at(F.col("m"), i), F.lit(0.0)) / F.col("members"),
-        ).alias("centre"),
-    )
+    # A zero for every feature of every cluster (k times the features) makes the sums dense.
+    zeros = members.select("cluster", F.explode(F.sequence(F.lit(0), size.cast("int") - 1)).alias("idx"), F.lit(0.0).alias("v"))
+    sums = entries.select("cluster", F.col("e.indices").alias("idx"), F.col("e.values").alias("v")).unionByName(zeros).groupBy(
+        "cluster", "idx").agg(F.sum("v").alias("s"))
+    ordered = sums.groupBy("cluster").agg(F.sort_array(F.collect_list(F.struct("idx", "s"))).alias("sums"))
+    dense = members.join(ordered, "cluster").select(
+        "cluster", "members", F.transform("sums", lambda e: e["s"] / F.col("members")).alias("centre"))
     # With every centre the exact mean of its members, the within-cluster sum
     # of squares is sum ||x||^2 - sum over clusters of members * ||c||^2.
     norm2 = F.aggregate("values", F.lit(0.0), lambda a, v: a + v * v)

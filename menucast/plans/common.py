@@ -21,8 +21,13 @@ DEMAND_ORDER = (2, 1, 2)
 
 
 def source_key(data_dir: str) -> str:
-    """Short stable key of an input folder, so bundles of different inputs never mix."""
-    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    """Short stable key of an input folder, so bundles of different inputs never mix.
+
+    A URI such as ``hdfs:///exports`` names the same folder from everywhere and
+    is taken as it is; a plain path is made absolute.
+    """
+    place = data_dir.rstrip("/") if ":/" in data_dir else os.path.abspath(data_dir)
+    return hashlib.sha1(place.encode()).hexdigest()[:12]
 
 
 def bundle_path(spark: SparkSession, name: str, data_dir: str) -> str:

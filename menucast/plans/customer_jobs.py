@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from menucast.functions.time import utc_timestamp
 from menucast.operators import approx as A
 from menucast.operators import customers as C
 from menucast.operators import explore as X
@@ -20,10 +21,12 @@ from menucast.operators import recommend as R
 from menucast.operators import segments as S
 from menucast.plans.common import ACTIVITY_LOOKBACK_DAYS, REPORT_AS_OF, bundle_path
 from menucast.plans.demand_jobs import stored_models, write_json_documents
-from menucast.sources.models import load_segment_bundle, save_segment_bundle
+from menucast.sources.models import SegmentBundle, load_segment_bundle, save_segment_bundle
 from menucast.sources.store import shared_dir, write_table
 from menucast.sources.tables import Tables
 
+# Shopper events from here on are held out, or belong to new shoppers.
+BACKTEST_CUTOFF = dt.datetime(2024, 10, 7)
 K, SEED, STARTS, MAX_ITER = S.DEFAULT_K, S.DEFAULT_SEED, S.DEFAULT_STARTS, S.DEFAULT_MAX_ITER
 
 
@@ -125,9 +128,6 @@ def user_item_pivot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shopper-by-item matrix as one wide zero-filled row per shopper."""
     matrix = C.user_item_matrix(C.clean_events(Tables(spark, data_dir).user_events))
     items = [r[0] for r in matrix.select("item_id").distinct().orderBy("item_id").collect()]
-    limit = int(spark.conf.get("spark.sql.pivotMaxValues", "10000"))
-    if len(items) > limit:
-        raise ValueError(f"{len(items)} items exceed spark.sql.pivotMaxValues ({limit}); use the long matrix")
     return C.user_item_pivot(matrix, items)
 
 
@@ -152,18 +152,25 @@ def fit_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(spark, fit.centres, "segment_centres")
 
 
-def train_customer_segments(spark: SparkSession, data_dir: str) -> str:
-    """Train the segments and store the whole bundle; returns the bundle path."""
-    trained_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+def train_customer_segments(spark: SparkSession, data_dir: str, before: dt.datetime | None = None) -> str:
+    """Train the segments and store the whole bundle; returns the bundle path.
+
+    With ``before``, only events before that moment (UTC) are used, and the
+    bundle is kept apart from the one over all events.
+    """
+    trained_at = dt.datetime.now(dt.timezone.utc)
     # Training reads the clean events it writes, so the stored table is exactly its input.
-    clean = write_table(spark, C.clean_events(Tables(spark, data_dir).user_events), "clean_events")
+    events = C.clean_events(Tables(spark, data_dir).user_events)
+    if before:
+        events = events.where(F.col("event_time") < utc_timestamp(before))
+    clean = write_table(spark, events, "clean_events")
     f = features(spark, data_dir, clean)
     vectors = f.vectors().checkpoint(eager=True)
     fit = _fit(vectors)
     details = C.item_details(f.catalog, f.clean)
     ranking = S.segment_item_ranking(f.clean, fit.assignments, details)
     scaling = f.scaling.join(f.items, "feature_idx", "left").select("feature_idx", "item_id", "mean", "scale")
-    path = bundle_path(spark, "segments", data_dir)
+    path = segment_path(spark, data_dir, before)
     counts = fit.assignments.agg(F.count(F.lit(1))).collect()[0][0]
     items = details.agg(F.count(F.lit(1))).collect()[0][0]
     save_segment_bundle(
@@ -185,21 +192,71 @@ def train_customer_segments_job(spark: SparkSession, data_dir: str) -> DataFrame
     return load_segment_bundle(spark, path).assignments
 
 
-def stored_segments(spark: SparkSession, data_dir: str):
+def segment_path(spark: SparkSession, data_dir: str, before: dt.datetime | None = None) -> str:
+    return bundle_path(spark, f"segments_before_{before:%Y%m%dT%H%M%S}" if before else "segments", data_dir)
+
+
+def stored_segments(spark: SparkSession, data_dir: str, before: dt.datetime | None = None) -> SegmentBundle:
     """The newest stored segment bundle of ``data_dir``, training one if none exists."""
-    path = bundle_path(spark, "segments", data_dir)
+    path = segment_path(spark, data_dir, before)
     try:
         return load_segment_bundle(spark, path)
     except FileNotFoundError:
         pass
-    train_customer_segments(spark, data_dir)
+    train_customer_segments(spark, data_dir, before)
     return load_segment_bundle(spark, path)
 
 
+def stored_space_vectors(clean: DataFrame, bundle: SegmentBundle) -> DataFrame:
+    """Feature vectors of the shoppers of ``clean`` with the bundle's codes, items and scales."""
+    scaled = C.stored_space_cells(clean, bundle.codes, bundle.scaling).checkpoint(eager=True)
+    return C.feature_vectors(scaled, bundle.scaling.agg(F.count(F.lit(1))).scalar())
+
+
 def assign_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearest stored centre for every shopper's feature vector."""
+    """Nearest stored centre for every shopper, in the feature space the centres were trained in."""
     bundle = stored_segments(spark, data_dir)
-    return S.assign_segments(features(spark, data_dir).vectors(), bundle.centres)
+    clean = C.clean_events(Tables(spark, data_dir).user_events)
+    return S.assign_segments(stored_space_vectors(clean, bundle), bundle.centres)
+
+
+def _top_items(ranking: DataFrame, top: int) -> DataFrame:
+    """The leading items of each cluster; a repeated catalog id counts once."""
+    return ranking.where(F.col("cluster_rank") <= top).select("cluster", "cluster_rank", "item_id").distinct()
+
+
+def recommendation_backtest_job(spark: SparkSession, data_dir: str, cutoff: dt.datetime = BACKTEST_CUTOFF,
+                                top: int = 3) -> DataFrame:
+    """How many of a segment's top items its shoppers bought after ``cutoff``, beside the overall bestsellers."""
+    bundle = stored_segments(spark, data_dir, cutoff)
+    clean = C.clean_events(Tables(spark, data_dir).user_events)
+    start = utc_timestamp(cutoff)
+    together = S.segment_item_ranking(clean.where(F.col("event_time") < start),
+                                      bundle.assignments.withColumn("cluster", F.lit(0)), bundle.item_details)
+    hit = _top_items(bundle.ranking, top).select("cluster", "item_id", F.lit(1).alias("hit"))
+    baseline = _top_items(together, top).select("item_id", F.lit(1).alias("baseline"))
+    bought = clean.where((F.col("event_time") >= start) & F.col("item_id").isNotNull()).select("user_id", "item_id").distinct()
+    return (bought.join(bundle.assignments, "user_id").join(hit, ["cluster", "item_id"], "left").join(baseline, "item_id", "left")
+            .groupBy("user_id", "cluster").agg(F.count(F.lit(1)).alias("items_bought"), F.count("hit").alias("hits"),
+                                               F.count("baseline").alias("baseline_hits")))
+
+
+def score_new_shoppers_job(spark: SparkSession, data_dir: str, cutoff: dt.datetime = BACKTEST_CUTOFF, top: int = 3) -> DataFrame:
+    """Segment and top items of shoppers who first appear after training, from the stored bundle."""
+    bundle = stored_segments(spark, data_dir, cutoff)
+    later = C.clean_events(Tables(spark, data_dir).user_events).where(F.col("event_time") >= utc_timestamp(cutoff))
+    new = later.where(F.col("user_id").isNotNull()).join(bundle.assignments, "user_id", "left_anti").checkpoint(eager=True)
+    clusters = S.assign_segments(stored_space_vectors(new, bundle), bundle.centres)
+    lacking = sum((F.col(f"{c}_code").isNull().cast("int") for c in C.PROFILE_FIELDS), F.lit(0))
+    labels = C.user_profiles(new, bundle.codes).select("user_id", lacking.alias("unseen_labels"))
+    unseen = (new.select("user_id", "item_id").where(F.col("item_id").isNotNull()).distinct()
+              .join(bundle.scaling.where(F.col("item_id").isNotNull()), "item_id", "left_anti")
+              .groupBy("user_id").agg(F.count(F.lit(1)).alias("unseen_items")))
+    lists = _top_items(bundle.ranking, top).groupBy("cluster").agg(
+        F.sort_array(F.collect_list(F.struct("cluster_rank", "item_id")))["item_id"].alias("recommended_items"))
+    return clusters.join(lists, "cluster", "left").join(unseen, "user_id", "left").join(labels, "user_id").select(
+        "user_id", "cluster", F.coalesce("recommended_items", F.array().cast("array<bigint>")).alias("recommended_items"),
+        F.coalesce("unseen_items", F.lit(0).cast("bigint")).alias("unseen_items"), "unseen_labels")
 
 
 def trained_segment_item_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,8 @@ CALENDAR_FIRST_WEEK = dt.date(2023, 1, 2)
 CALENDAR_LAST_WEEK = dt.date(2024, 12, 23)
 BACKTEST_CUTOFF = dt.date(2024, 10, 7)
 EXPLORATION_ORDER = (1, 1, 1)
+# Every Monday of 2024.
+BACKFILL_DATES = [dt.date(2024, 1, 1) + dt.timedelta(days=7 * w) for w in range(53)]
 EXPLORATION_STEPS = 30
 
 MODEL_COLUMNS = [
@@ -108,6 +110,32 @@ def latest_week_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.latest_week_demand(t.shop_orders, t.order_items, REPORT_AS_OF, DEMAND_LOOKBACK_WEEKS)
 
 
+def backfill_latest_week_demand_job(spark: SparkSession, data_dir: str,
+                                    report_dates: list[dt.date] = BACKFILL_DATES) -> DataFrame:
+    """The latest-week report as it would have read on each report date."""
+    t = Tables(spark, data_dir)
+    return D.latest_week_by_report_date(t.shop_orders, t.order_items, report_dates, DEMAND_LOOKBACK_WEEKS)
+
+
+def load_order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One checked row per order line.
+
+    Writes the clean lines to one table, and the source rows of the others,
+    unchanged and with the reason, to a quarantine table.
+    """
+    t = Tables(spark, data_dir)
+    lines = write_table(spark, D.checked_order_lines(t.shop_orders, t.order_items, t.places), "checked_order_lines")
+    write_table(spark, lines.where(F.col("reason").isNull()).drop("reason"), "clean_order_lines")
+    rejected = lines.where(F.col("reason").isNotNull()).select(F.col("line_id").alias("id"), "reason")
+    write_table(spark, t.order_items.join(rejected, "id"), "rejected_order_lines")
+    return lines
+
+
+def items_bought_together_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which items sell in the same order more often than chance."""
+    return D.items_bought_together(Tables(spark, data_dir).order_items)
+
+
 def order_week_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar year, Sunday-based week and label of every order time."""
     return D.order_week_labels(Tables(spark, data_dir).shop_orders)
@@ -126,7 +154,7 @@ def train_models(hist: DataFrame, order: tuple[int, int, int] = DEMAND_ORDER,
     One pass: eligibility is a filter on the history rows, and the metadata
     travels through the fit with each series.
     """
-    trained_at = trained_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    trained_at = trained_at or dt.datetime.now(dt.timezone.utc)
     eligible = hist.where(F.col("nonzero_weeks") >= F.lit(min_observations)).select(
         *D.SERIES, "counts", "nonzero_weeks",
         F.size("weeks").cast("bigint").alias("training_data_points"),
@@ -143,7 +171,7 @@ def train_demand_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     The model table is written first and the metadata row last, as a new run;
     the returned rows are read back from the stored run.
     """
-    trained_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    trained_at = dt.datetime.now(dt.timezone.utc)
     models = train_models(D.history(_weekly_once(spark, data_dir)), trained_at=trained_at)
     path = bundle_path(spark, "demand_models", data_dir)
     save_demand_models(models, path, trained_at, p=DEMAND_ORDER[0], d=DEMAND_ORDER[1],
@@ -218,7 +246,7 @@ def demand_backtest_job(spark: SparkSession, data_dir: str, cutoff: dt.date = BA
 
 def demand_model_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, save to one path and load back the model table with its run metadata."""
-    trained_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    trained_at = dt.datetime.now(dt.timezone.utc)
     models = train_models(D.history(_weekly_once(spark, data_dir)), trained_at=trained_at)
     path = bundle_path(spark, "demand_models_roundtrip", data_dir)
     save_demand_models(models, path, trained_at, p=DEMAND_ORDER[0], d=DEMAND_ORDER[1],

@@ -4,7 +4,7 @@ SELECT o.id AS order_id,
        o.place_id,
        o.status AS order_status,
        i.id AS line_id,
-       make_timestamp(i.created * 1000000) AS line_created,
+       make_timestamp(i.created * CASE WHEN i.created >= 100000000000 THEN 1000 ELSE 1000000 END) AS line_created,
        i.title AS item_title,
        i.item_id,
        i.status AS line_status,

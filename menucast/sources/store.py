@@ -72,6 +72,9 @@ def latest_run(spark: SparkSession, root: str, name: str) -> str:
         runs = spark.read.parquet(f"{root.rstrip('/')}/{name}").select(F.col(RUN_COLUMN).cast("string"))
         newest = runs.agg(F.max(RUN_COLUMN)).collect()[0][0]
     except AnalysisException as err:
+        # Either no run was ever begun, or none was committed; other faults are not a missing run.
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         raise FileNotFoundError(f"no committed run of {name} under {root}") from err
     if newest is None:
         raise FileNotFoundError(f"no committed run of {name} under {root}")

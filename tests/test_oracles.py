@@ -30,6 +30,9 @@ BATCH = {
     "latest_week_demand": DJ.latest_week_demand_job,
     "order_week_labels": DJ.order_week_labels_job,
     "forecast_request_validation": DJ.forecast_request_validation_job,
+    "backfill_latest_week_demand": DJ.backfill_latest_week_demand_job,
+    "items_bought_together": DJ.items_bought_together_job,
+    "load_order_lines": DJ.load_order_lines_job,
     "status_values": DJ.status_values_job,
     "order_data_quality": DJ.order_data_quality_job,
     "demand_training_counts": DJ.demand_training_counts_job,
@@ -81,15 +84,7 @@ def test_job_matches_sql_at_scale(spark, sf001, name):
 
 
 def test_order_lines_matches_sql(spark, odd):
-    # Some line times are in milliseconds, far beyond Python's datetime range,
-    # so times are compared as epoch microseconds.
-    got = DJ.order_lines_job(spark, odd)
-    got = got.withColumn("order_created", F.unix_micros("order_created")).withColumn(
-        "line_created", F.unix_micros("line_created"))
-    sql = _sql("order_lines").replace(
-        "make_timestamp(o.created * 1000000) AS order_created", "o.created * 1000000 AS order_created").replace(
-        "make_timestamp(i.created * 1000000) AS line_created", "i.created * 1000000 AS line_created")
-    assert_same_rows(got, odd, sql)
+    assert_same_rows(DJ.order_lines_job(spark, odd), odd, _sql("order_lines"))
 
 
 @pytest.mark.parametrize("name", sorted(STREAMS))

@@ -123,7 +123,7 @@ def test_backtest_scores_match_a_direct_computation(spark, sf0001):
         actual = [int(actual_rows["total_orders"].get(cutoff + dt.timedelta(days=7 * h), 0)) for h in range(12)]
         assert row["actual_total"] == sum(actual)
         assert row["predicted_total"] == pytest.approx(sum(pred), abs=1e-6)
-        assert row["mae"] == pytest.approx(np.mean([abs(p - a) for p, a in zip(pred, actual)]), abs=1e-6)
+        assert row["mae"] == pytest.approx(np.mean([abs(p - a) for p, a in zip(pred, actual)]), abs=1e-12)
 
 
 def test_trained_ranking_recomputes_from_stored_segments(spark, sf0001):
