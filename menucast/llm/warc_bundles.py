@@ -201,7 +201,9 @@ def read_records(index: DataFrame, path: str) -> DataFrame:
                         pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.binary()), strict=True)],
                     ["page_id", "record_type", "payload_bytes", "payload_digest", "refers_to", "url", "payload"])
 
-    return (index.repartition("bundle", "frame").sortWithinPartitions("bundle", "frame", "offset").mapInArrow(
+    # A fixed number of tasks: the index is small, but what it points to is not.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (index.repartition(tasks, "bundle", "frame").sortWithinPartitions("bundle", "frame", "offset").mapInArrow(
         read, "page_id long, record_type string, payload_bytes long, payload_digest string, refers_to long, url string, payload binary"))
 
 
