@@ -3,7 +3,7 @@
 Decomposition runs as window functions over series that are already
 partitioned by their key; the histogram and the kernel density aggregate per
 bin or grid point with map-side combining, so no step gathers the values in
-one place. Global statistics (min, max, counts) enter as scalar subqueries.
+one place. Data-quality checks count equal rows first and scan each table twice.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from menucast.functions.time import UNKNOWN, day_part
 from menucast.operators.demand import SERIES
+from menucast.sources.store import shared_dir
 
 
 def seasonal_decomposition(hist: DataFrame, period: int = 52) -> DataFrame:
@@ -75,24 +76,26 @@ def demand_histogram(weekly: DataFrame, bins: int = 20) -> DataFrame:
     A value ``v`` falls in the bin with ``lo <= v < hi``; the maximum falls in
     the last bin. If all values are equal the range is ``[v - 0.5, v + 0.5]``.
     """
-    values = weekly.select(F.col("total_orders").cast("double").alias("v"))
-    vmin = values.agg(F.min("v")).scalar()
-    vmax = values.agg(F.max("v")).scalar()
-    lo = F.when(vmin == vmax, vmin - F.lit(0.5)).otherwise(vmin)
-    hi = F.when(vmin == vmax, vmax + F.lit(0.5)).otherwise(vmax)
-    width = (hi - lo) / F.lit(float(bins))
+    shared_dir(weekly.sparkSession)
+    # The distinct totals are few; kept once, they give the range and fill the bins.
+    values = weekly.groupBy(F.col("total_orders").cast("double").alias("v")).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    vmin, vmax = values.agg(F.min("v"), F.max("v")).first()
+    empty = vmin is None
+    if empty:
+        vmin = vmax = 0.0
+    lo, hi = (vmin - 0.5, vmax + 0.5) if vmin == vmax else (vmin, vmax)
+    width = (hi - lo) / bins
 
     def edge(b: Column) -> Column:
-        return lo + (b - F.lit(1)).cast("double") * width
+        return F.lit(lo) + (b - F.lit(1)).cast("double") * F.lit(width)
 
-    guess = F.floor((F.col("v") - lo) / width) + F.lit(1)
+    guess = F.floor((F.col("v") - F.lit(lo)) / F.lit(width)) + F.lit(1)
     fixed = (
         F.when(F.col("v") < edge(guess), guess - 1)
         .when(F.col("v") >= edge(guess + 1), guess + 1)
         .otherwise(guess)
     )
-    binned = values.select(F.least(F.greatest(fixed, F.lit(1)), F.lit(bins)).cast("int").alias("bin"))
-    counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
+    counts = values.groupBy(F.least(F.greatest(fixed, F.lit(1)), F.lit(bins)).cast("int").alias("bin")).agg(F.sum("n").alias("n"))
     # The bin numbers come from the parameter; their edges and counts from the data.
     spine = values.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     return spine.join(counts, "bin", "left").select(
@@ -100,7 +103,7 @@ def demand_histogram(weekly: DataFrame, bins: int = 20) -> DataFrame:
         edge(F.col("bin")).alias("lo"),
         edge(F.col("bin") + 1).alias("hi"),
         F.coalesce(F.col("n"), F.lit(0).cast("bigint")).alias("n"),
-    ).where(vmin.isNotNull())
+    ).where(F.lit(not empty))
 
 
 def demand_density(weekly: DataFrame, points: int = 200) -> DataFrame:
@@ -149,95 +152,99 @@ def status_values(orders: DataFrame, items: DataFrame) -> DataFrame:
     return per(orders, "shop_orders").unionByName(per(items, "order_items"))
 
 
-class Scalar:
-    """A count computed by its own query rather than in the row pass."""
+def _named_totals(parts: DataFrame, names: list[str]) -> DataFrame:
+    """The sum of each column of ``parts`` as a row (check, rows); 0 for empty input."""
+    totals = parts.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in names])
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("check"), F.col(c).alias("rows")) for c in names])))
 
-    def __init__(self, col: Column):
-        self.col = col
 
+def row_checks(df: DataFrame, key: str, conflict: tuple[str, Column], checks: dict[str, Column]) -> DataFrame:
+    """How many rows meet each of ``checks``, repeat an equal row, and how many keys are in conflict.
 
-def _checks(source: str | None, pairs: list[tuple[str, Column]], base: DataFrame) -> DataFrame:
-    """Unpivot named counts: row-level checks in one aggregate pass over ``base``,
-    the others as scalar subqueries attached to that one row."""
-    row_checks = [(name, c) for name, c in pairs if not isinstance(c, Scalar)]
-    agg = base.agg(F.count(F.lit(1)).alias("_rows"), *[c.cast("bigint").alias(name) for name, c in row_checks])
-    agg = agg.select("*", *[c.col.cast("bigint").alias(name) for name, c in pairs if isinstance(c, Scalar)])
-    entries = F.array(*[
-        F.struct(F.lit(name).alias("check"), F.col(name).alias("rows")) for name, _ in pairs
-    ])
-    out = agg.select(F.explode(entries).alias("e")).select("e.check", "e.rows")
-    if source is not None:
-        out = out.select(F.lit(source).alias("source"), "check", "rows")
-    return out
-
+    ``conflict`` names an aggregate condition over the distinct rows of one key.
+    Equal rows are counted first and then summed per key, so one scan answers
+    all checks and hot keys shrink before each shuffle.
+    """
+    name, in_conflict = conflict
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    per_key = copies.groupBy(key).agg(
+        *[F.sum(F.when(c, F.col("copies"))).alias(n) for n, c in checks.items()],
+        (F.sum("copies") - F.count(F.lit(1))).alias("repeated_row"),
+        in_conflict.cast("int").alias(name))
+    return _named_totals(per_key, [*checks, "repeated_row", name])
 
-def repeated_rows(df: DataFrame) -> Column:
-    """Rows minus distinct rows, comparing all columns with nulls equal."""
-    return F.lit(df.agg(F.count(F.lit(1))).scalar()) - df.distinct().agg(F.count(F.lit(1))).scalar()
 
+def key_uses(df: DataFrame, refers: dict[str, str] | None = None, defines: dict[str, str] | None = None) -> DataFrame:
+    """Rows (check, id, uses) of the keys in ``df``: 1 where a column refers to an id, 0 where it defines one."""
+    entries = [F.struct(F.lit(check).alias("check"), F.col(c).alias("id"), F.lit(uses).alias("uses"))
+               for uses, columns in ((1, refers), (0, defines)) for check, c in (columns or {}).items()]
+    return df.select(F.inline(F.array(*entries))).where(F.col("id").isNotNull())
 
-def id_conflicts(df: DataFrame, key: str) -> Column:
-    """Number of ids carried by two or more different rows."""
-    per_id = df.distinct().groupBy(key).agg(F.count(F.lit(1)).alias("versions"))
-    return per_id.where(F.col("versions") >= 2).agg(F.count(F.lit(1))).scalar()
 
+def undefined_keys(uses: DataFrame, checks: list[str]) -> DataFrame:
+    """Per check, the rows that refer to an id that no row defines.
 
-def missing_from(df: DataFrame, key: str, ref: DataFrame, ref_key: str) -> Column:
-    """Rows whose non-null ``key`` is absent from ``ref``."""
-    keys = ref.select(F.col(ref_key).alias(key)).distinct()
-    return df.where(F.col(key).isNotNull()).join(keys, key, "left_anti").agg(F.count(F.lit(1))).scalar()
+    References are counted per id with partial sums, so a hot id needs no join.
+    """
+    per_id = uses.groupBy("check", "id").agg(F.sum("uses").alias("rows"), F.min("uses").alias("least"))
+    missing = per_id.where(F.col("least") > 0)
+    return _named_totals(missing.select(*[F.when(F.col("check") == c, F.col("rows")).alias(c) for c in checks]), checks)
 
 
 def order_data_quality(orders: DataFrame, items: DataFrame, places: DataFrame,
                        catalog: DataFrame) -> DataFrame:
     """Count the order, line and place rows that demand jobs drop or that break id rules."""
-    o = _checks("shop_orders", [
-        ("null_created", F.count_if(F.col("created").isNull())),
-        ("zero_created", F.count_if(F.col("created") == 0)),
-        ("null_place", F.count_if(F.col("place_id").isNull())),
-        ("unknown_place", Scalar(missing_from(orders, "place_id", places, "id"))),
-        ("repeated_row", Scalar(repeated_rows(orders))),
-        ("id_conflict", Scalar(id_conflicts(orders, "id"))),
-    ], orders)
-    i = _checks("order_items", [
-        ("null_item", F.count_if(F.col("item_id").isNull())),
-        ("null_order", F.count_if(F.col("order_id").isNull())),
-        ("orphan_order", Scalar(missing_from(items, "order_id", orders, "id"))),
-        ("uncatalogued_item", Scalar(missing_from(items, "item_id", catalog, "item_id"))),
-        ("repeated_row", Scalar(repeated_rows(items))),
-        ("id_conflict", Scalar(id_conflicts(items, "id"))),
-    ], items)
-    p = _checks("places", [
-        ("repeated_row", Scalar(repeated_rows(places))),
-        ("id_conflict", Scalar(id_conflicts(places, "id"))),
-    ], places)
-    return o.unionByName(i).unionByName(p)
+    conflict = ("id_conflict", F.count(F.lit(1)) >= 2)
+    rows = {
+        "shop_orders": row_checks(orders, "id", conflict, {
+            "null_created": F.col("created").isNull(),
+            "zero_created": F.col("created") == 0,
+            "null_place": F.col("place_id").isNull(),
+        }),
+        "order_items": row_checks(items, "id", conflict, {
+            "null_item": F.col("item_id").isNull(),
+            "null_order": F.col("order_id").isNull(),
+        }),
+        "places": row_checks(places, "id", conflict, {}),
+    }
+    uses = (
+        key_uses(orders, {"unknown_place": "place_id"}, {"orphan_order": "id"})
+        .unionByName(key_uses(items, {"orphan_order": "order_id", "uncatalogued_item": "item_id"}))
+        .unionByName(key_uses(places, defines={"unknown_place": "id"}))
+        .unionByName(key_uses(catalog, defines={"uncatalogued_item": "item_id"}))
+    )
+    source = F.when(F.col("check") == "unknown_place", F.lit("shop_orders")).otherwise(F.lit("order_items"))
+    out = undefined_keys(uses, ["unknown_place", "orphan_order", "uncatalogued_item"]).select(
+        source.alias("source"), "check", "rows")
+    for name, counts in rows.items():
+        out = out.unionByName(counts.select(F.lit(name).alias("source"), "check", "rows"))
+    return out
 
 
 def event_data_quality(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Count the purchase events that segment training drops or that disagree."""
-    per_user = events.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
-        F.min("age_group").alias("lo"), F.max("age_group").alias("hi"))
-    conflicts = per_user.where(F.col("lo") != F.col("hi")).agg(F.count(F.lit(1))).scalar()
-    return _checks(None, [
-        ("null_user", F.count_if(F.col("user_id").isNull())),
-        ("null_item", F.count_if(F.col("item_id").isNull())),
-        ("uncatalogued_item", Scalar(missing_from(events, "item_id", catalog, "item_id"))),
-        ("bad_quantity", F.count_if(F.col("quantity").isNull() | (F.col("quantity") <= 0))),
-        ("bad_price", F.count_if(F.col("original_price").isNull() | (F.col("original_price") <= 0))),
-        ("null_event_time", F.count_if(F.col("event_time").isNull())),
-        ("repeated_row", Scalar(repeated_rows(events))),
-        ("profile_conflict", Scalar(conflicts)),
-    ], events)
+    disagree = F.col("user_id").isNotNull() & (F.min("age_group") != F.max("age_group"))
+    rows = row_checks(events, "user_id", ("profile_conflict", disagree), {
+        "null_user": F.col("user_id").isNull(),
+        "null_item": F.col("item_id").isNull(),
+        "bad_quantity": F.col("quantity").isNull() | (F.col("quantity") <= 0),
+        "bad_price": F.col("original_price").isNull() | (F.col("original_price") <= 0),
+        "null_event_time": F.col("event_time").isNull(),
+    })
+    uses = key_uses(events, {"uncatalogued_item": "item_id"}).unionByName(
+        key_uses(catalog, defines={"uncatalogued_item": "item_id"}))
+    return rows.unionByName(undefined_keys(uses, ["uncatalogued_item"]))
 
 
 def catalog_data_quality(catalog: DataFrame) -> DataFrame:
     """Count catalog rows that are unpriced, repeated, untitled, non-USD or without a time."""
-    distinct_ids = catalog.select("item_id").distinct().agg(F.count(F.lit(1))).scalar()
-    return _checks(None, [
-        ("bad_price", F.count_if(F.col("price").isNull() | (F.col("price") <= 0))),
-        ("repeated_item_id", Scalar(F.lit(catalog.agg(F.count(F.lit(1))).scalar()) - distinct_ids)),
-        ("null_title", F.count_if(F.col("title").isNull())),
-        ("unknown_time", F.count_if(day_part(F.col("available_time")) == F.lit(UNKNOWN))),
-        ("non_usd", F.count_if(F.col("currency_code").isNull() | (F.col("currency_code") != F.lit("USD")))),
-    ], catalog)
+    checks = {
+        "bad_price": F.col("price").isNull() | (F.col("price") <= 0),
+        "null_title": F.col("title").isNull(),
+        "unknown_time": day_part(F.col("available_time")) == F.lit(UNKNOWN),
+        "non_usd": F.col("currency_code").isNull() | (F.col("currency_code") != F.lit("USD")),
+    }
+    per_item = catalog.groupBy("item_id").agg(
+        (F.count(F.lit(1)) - 1).alias("repeated_item_id"), *[F.count_if(c).alias(n) for n, c in checks.items()])
+    return _named_totals(per_item, ["repeated_item_id", *checks])

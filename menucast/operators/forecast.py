@@ -297,7 +297,8 @@ def forecast_documents(report: DataFrame, models: DataFrame, as_of: dt.date) ->
     The forecast list repeats the clipped per-step values behind the summary,
     dated from ``as_of``.
     """
-    m = models.select(*SERIES, "ar", "state", "last_level", "p", "d", "q", "sigma2")
+    m = models.select(*SERIES, "ar", "state", "last_level", "p", "d", "q", "sigma2",
+                      "training_data_points", "last_updated")
     joined = report.join(m, SERIES, "left")
     is_ok = F.col("status") == F.lit(OK)
     steps = F.transform(
@@ -318,6 +319,7 @@ def forecast_documents(report: DataFrame, models: DataFrame, as_of: dt.date) ->
             F.concat_ws("_", F.col("place_id").cast("string"), F.col("item_id").cast("string")).alias("key"),
             F.format_string("ARIMA(%d,%d,%d)", F.col("p"), F.col("d"), F.col("q")).alias("order"),
             "aic", "sigma2", F.date_format("last_week", "yyyy-MM-dd").alias("last_week"),
+            "training_data_points", "last_updated",
         )).alias("model"),
     )
     return joined.select(*SERIES, "steps", document.alias("document"))

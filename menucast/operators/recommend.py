@@ -132,7 +132,7 @@ def recommendation_documents(report: DataFrame, recs: DataFrame, activity: DataF
     """
     lists = recs.groupBy("customer_id", "top_n").agg(F.sort_array(F.collect_list(F.struct(
         "cluster_rank", "item_id", "title", F.col("price").cast("double").alias("price"),
-        "time_of_day", "popularity_score"))).alias("recommendations"))
+        "time_of_day", "popularity_score", "total_purchases", "unique_users"))).alias("recommendations"))
     lists = lists.select(F.col("customer_id").alias("l_customer"), F.col("top_n").alias("l_top_n"),
                          "recommendations")
     joined = report.join(
@@ -147,6 +147,7 @@ def recommendation_documents(report: DataFrame, recs: DataFrame, activity: DataF
     joined = joined.withColumns({
         "model_version": metadata.select(F.max("version")).scalar(),
         "model_trained_at": metadata.select(F.max("trained_at")).scalar(),
+        "clusters": metadata.select(F.max("k")).scalar(),
     })
     is_ok = F.col("status") == F.lit(OK)
     document = F.struct(
@@ -157,9 +158,7 @@ def recommendation_documents(report: DataFrame, recs: DataFrame, activity: DataF
         F.struct("data_available", "unique_items_purchased",
                  F.col("total_spent").cast("double").alias("total_spent"),
                  "total_quantity", "avg_item_price",
-                 F.date_format("last_purchase_date", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("last_purchase_date"),
-                 "age_group", "area", "gender", "country", "total_orders").alias("insights"),
-        F.struct("model_version", F.date_format("model_trained_at", "yyyy-MM-dd'T'HH:mm:ss").alias("trained_at"))
-        .alias("metadata"),
+                 "last_purchase_date", "age_group", "area", "gender", "country", "total_orders").alias("insights"),
+        F.struct("model_version", F.col("model_trained_at").alias("trained_at"), "clusters").alias("metadata"),
     )
     return joined.select("customer_id", "top_n", document.alias("document"))

@@ -15,23 +15,29 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from menucast.sources.store import shared_dir
+from menucast.sources.store import new_run_id, store_root, write_run
 
 DEFAULT_K, DEFAULT_SEED, DEFAULT_STARTS, DEFAULT_MAX_ITER = 8, 42, 10, 300
 
 
-@F.udf(VectorUDT(), useArrow=True)
-def _sparse_vector(size, indices, values):
-    return Vectors.sparse(size, list(indices), list(values))
+ML_VECTORS = StructType([StructField("user_id", StringType()), StructField("features", VectorUDT())])
 
 
 def as_ml_vectors(vectors: DataFrame) -> DataFrame:
-    """``(user_id, size, indices, values)`` rows as MLlib sparse vectors."""
-    return vectors.select("user_id", _sparse_vector("size", "indices", "values").alias("features"))
+    """``(user_id, size, indices, values)`` rows as MLlib sparse vectors.
+
+    The fields of a sparse vector (type 0) are written as a table and read back
+    under MLlib's vector type, so no row passes through Python.
+    """
+    spark = vectors.sparkSession
+    fields = F.struct(F.lit(0).cast("tinyint").alias("type"), "size", "indices", "values")
+    path = write_run(vectors.select("user_id", fields.alias("features")), store_root(spark), "tables/segment_vectors", new_run_id())
+    return spark.read.schema(ML_VECTORS).parquet(path)
 
 
 @dataclass
@@ -61,7 +67,6 @@ def fit_segments(
     assignment. The vectors are persisted once and shared by all starts;
     ``parallel_starts`` fits run as concurrent Spark jobs.
     """
-    shared_dir(vectors.sparkSession)
     data = as_ml_vectors(vectors).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         def run(i: int):

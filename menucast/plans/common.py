@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from menucast.sources.store import store_root
 
 # Reports are computed as of the end of the order history (Monday 2024-12-30,
-# 00:00 UTC); pass another moment to backtest or to run on live data.
+# 00:00 UTC); report jobs take another moment as ``as_of``, for backtests or live data.
 REPORT_AS_OF = dt.datetime(2024, 12, 30)
 DEMAND_LOOKBACK_WEEKS = 4
 ACTIVITY_LOOKBACK_DAYS = 30

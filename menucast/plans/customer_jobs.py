@@ -62,7 +62,7 @@ def features(spark: SparkSession, data_dir: str, clean: DataFrame | None = None)
     shared_dir(spark)
     t = Tables(spark, data_dir)
     clean = C.clean_events(t.user_events) if clean is None else clean
-    codes = C.category_codes(clean)
+    codes = C.category_codes(clean).checkpoint(eager=True)
     profiles = C.user_profiles(clean, codes)
     matrix = C.user_item_matrix(clean).checkpoint(eager=True)
     items = C.item_features(matrix)
@@ -96,8 +96,9 @@ def category_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One coded profile per shopper."""
+    shared_dir(spark)
     clean = C.clean_events(Tables(spark, data_dir).user_events)
-    return C.user_profiles(clean, C.category_codes(clean))
+    return C.user_profiles(clean, C.category_codes(clean).checkpoint(eager=True))
 
 
 def user_item_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,9 +132,9 @@ def user_item_pivot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.user_item_pivot(matrix, items)
 
 
-def recent_user_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_user_activity_job(spark: SparkSession, data_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
     """Each shopper's last thirty days of raw purchase events."""
-    return C.recent_user_activity(Tables(spark, data_dir).user_events, REPORT_AS_OF, ACTIVITY_LOOKBACK_DAYS)
+    return C.recent_user_activity(Tables(spark, data_dir).user_events, as_of, ACTIVITY_LOOKBACK_DAYS)
 
 
 def recommend_request_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +168,7 @@ def train_customer_segments(spark: SparkSession, data_dir: str, before: dt.datet
     f = features(spark, data_dir, clean)
     vectors = f.vectors().checkpoint(eager=True)
     fit = _fit(vectors)
-    details = C.item_details(f.catalog, f.clean)
+    details = C.item_details(f.catalog, f.clean).checkpoint(eager=True)
     ranking = S.segment_item_ranking(f.clean, fit.assignments, details)
     scaling = f.scaling.join(f.items, "feature_idx", "left").select("feature_idx", "item_id", "mean", "scale")
     path = segment_path(spark, data_dir, before)
@@ -264,11 +265,11 @@ def trained_segment_item_ranking_job(spark: SparkSession, data_dir: str) -> Data
     return stored_segments(spark, data_dir).ranking
 
 
-def serve_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_recommendations_job(spark: SparkSession, data_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
     """Answer all recommendation requests from the stored bundle; writes the report."""
     t = Tables(spark, data_dir)
     bundle = stored_segments(spark, data_dir)
-    activity = C.recent_user_activity(t.user_events, REPORT_AS_OF, ACTIVITY_LOOKBACK_DAYS)
+    activity = C.recent_user_activity(t.user_events, as_of, ACTIVITY_LOOKBACK_DAYS)
     report = R.recommendation_report(t.recommend_requests, bundle.assignments, bundle.ranking, activity)
     return write_table(spark, report, "recommendation_report")
 
@@ -298,11 +299,11 @@ def segment_model_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def export_recommendation_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_recommendation_documents_job(spark: SparkSession, data_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
     """One nested JSON document per recommendation request, written as JSON lines."""
     t = Tables(spark, data_dir)
     bundle = stored_segments(spark, data_dir)
-    activity = C.recent_user_activity(t.user_events, REPORT_AS_OF, ACTIVITY_LOOKBACK_DAYS)
+    activity = C.recent_user_activity(t.user_events, as_of, ACTIVITY_LOOKBACK_DAYS)
     report = R.recommendation_report(t.recommend_requests, bundle.assignments, bundle.ranking, activity)
     recs = R.recommend(t.recommend_requests, bundle.assignments, bundle.ranking)
     docs = R.recommendation_documents(report, recs, activity, bundle.metadata)
@@ -311,15 +312,21 @@ def export_recommendation_documents_job(spark: SparkSession, data_dir: str) -> D
 
 def segment_training_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes the segment training stage reports, in one row."""
-    f = features(spark, data_dir)
-    items = f.matrix.select("item_id").distinct().agg(F.count(F.lit(1))).scalar()
-    return f.clean.agg(F.count(F.lit(1)).alias("events")).select(
-        "events",
-        f.users.alias("users"),
-        items.alias("matrix_items"),
-        (F.lit(C.ITEM_FEATURE_OFFSET) + items).alias("features"),
-        f.catalog.agg(F.count(F.lit(1))).scalar().alias("catalog_items"),
-        f.matrix.agg(F.count(F.lit(1))).scalar().alias("matrix_cells"),
+    t = Tables(spark, data_dir)
+    # One row per shopper and item, either may be null; shopper counts span all items.
+    pairs = C.clean_events(t.user_events).groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("events"))
+    cell = F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
+    sizes = pairs.agg(
+        F.coalesce(F.sum("events"), F.lit(0)).cast("bigint").alias("events"),
+        F.count_distinct("user_id").alias("users"),
+        F.count_distinct(F.when(cell, F.col("item_id"))).alias("matrix_items"),
+        F.count_if(cell).alias("matrix_cells"),
+    )
+    return sizes.select(
+        "events", "users", "matrix_items",
+        (F.lit(C.ITEM_FEATURE_OFFSET) + F.col("matrix_items")).alias("features"),
+        C.catalog_day_parts(t.menu_catalog).agg(F.count(F.lit(1))).scalar().alias("catalog_items"),
+        "matrix_cells",
     )
 
 
@@ -337,16 +344,15 @@ def catalog_data_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def health_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded demand models and the shoppers and items of the segment bundle.
 
-    Every profiled shopper is in the shopper-to-cluster map, so the shopper
-    count comes from the profiles without fitting k-means.
+    Every shopper with a clean event is in the shopper-to-cluster map, and every
+    priced catalog row in the item details, so both are counted at the source.
     """
-    models = stored_models(spark, data_dir)
-    f = features(spark, data_dir)
-    loaded = models.where(F.col("status") == "ok").agg(F.count(F.lit(1)).alias("models_loaded"))
+    t = Tables(spark, data_dir)
+    loaded = stored_models(spark, data_dir).agg(F.count_if(F.col("status") == "ok").alias("models_loaded"))
     return loaded.select(
         "models_loaded",
-        f.users.alias("total_users"),
-        C.item_details(f.catalog, f.clean).agg(F.count(F.lit(1))).scalar().alias("total_items"),
+        C.clean_events(t.user_events).agg(F.count_distinct("user_id")).scalar().alias("total_users"),
+        C.catalog_day_parts(t.menu_catalog).agg(F.count(F.lit(1))).scalar().alias("total_items"),
     )
 
 
@@ -355,6 +361,6 @@ def approx_item_unique_users_job(spark: SparkSession, data_dir: str) -> DataFram
     return A.approx_item_unique_users(C.clean_events(Tables(spark, data_dir).user_events))
 
 
-def approx_active_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_users_job(spark: SparkSession, data_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
     """Recent event count and estimated distinct active shoppers."""
-    return A.approx_active_users(Tables(spark, data_dir).user_events, REPORT_AS_OF, ACTIVITY_LOOKBACK_DAYS)
+    return A.approx_active_users(Tables(spark, data_dir).user_events, as_of, ACTIVITY_LOOKBACK_DAYS)

@@ -81,7 +81,7 @@ def weekly_demand_since_job(spark: SparkSession, data_dir: str, since: dt.date =
     """Weekly counts of weeks starting after ``since``; the bound reaches the order scan."""
     t = Tables(spark, data_dir)
     orders = t.shop_orders.where(F.col("created") >= F.lit(epoch_seconds(D.first_monday_after(since))))
-    return D.weekly_demand(D.order_lines(orders, t.order_items, t.places), since=since)
+    return D.weekly_demand_from_tables(orders, t.order_items, t.places)
 
 
 def dense_weekly_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,10 +104,10 @@ def eligible_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.eligible_series(D.history(_weekly_once(spark, data_dir)), MIN_OBSERVATIONS)
 
 
-def latest_week_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_week_demand_job(spark: SparkSession, data_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
     """Fulfilled lines per series in its latest Sunday-based week of the lookback."""
     t = Tables(spark, data_dir)
-    return D.latest_week_demand(t.shop_orders, t.order_items, REPORT_AS_OF, DEMAND_LOOKBACK_WEEKS)
+    return D.latest_week_demand(t.shop_orders, t.order_items, as_of, DEMAND_LOOKBACK_WEEKS)
 
 
 def backfill_latest_week_demand_job(spark: SparkSession, data_dir: str,
@@ -190,18 +190,18 @@ def stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_demand_models(spark, path).models
 
 
-def serve_demand_forecasts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_demand_forecasts_job(spark: SparkSession, data_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
     """Answer all forecast requests from the stored models and write the report."""
     t = Tables(spark, data_dir)
-    latest = D.latest_week_demand(t.shop_orders, t.order_items, REPORT_AS_OF, DEMAND_LOOKBACK_WEEKS)
+    latest = D.latest_week_demand(t.shop_orders, t.order_items, as_of, DEMAND_LOOKBACK_WEEKS)
     report = FC.forecast_report(t.forecast_requests, stored_models(spark, data_dir), latest,
                                 FORECAST_STEPS, with_model_metadata=True)
     return write_table(spark, report, "forecast_report")
 
 
-def forecast_all_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_all_series_job(spark: SparkSession, data_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
     """Twelve weeks of forecasts for every stored ok model, written to the store."""
-    forecasts = FC.forecast_demand(stored_models(spark, data_dir), REPORT_AS_OF.date(), FORECAST_STEPS)
+    forecasts = FC.forecast_demand(stored_models(spark, data_dir), as_of.date(), FORECAST_STEPS)
     return write_table(spark, forecasts, "forecasts")
 
 
@@ -262,13 +262,13 @@ def demand_model_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def export_forecast_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_forecast_documents_job(spark: SparkSession, data_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
     """One nested JSON document per forecast request, written as JSON lines."""
     t = Tables(spark, data_dir)
     models = stored_models(spark, data_dir)
-    latest = D.latest_week_demand(t.shop_orders, t.order_items, REPORT_AS_OF, DEMAND_LOOKBACK_WEEKS)
+    latest = D.latest_week_demand(t.shop_orders, t.order_items, as_of, DEMAND_LOOKBACK_WEEKS)
     report = FC.forecast_report(t.forecast_requests, models, latest, FORECAST_STEPS, with_model_metadata=True)
-    docs = FC.forecast_documents(report, models, REPORT_AS_OF.date())
+    docs = FC.forecast_documents(report, models, as_of.date())
     return write_json_documents(spark, docs, "forecast_documents")
 
 
@@ -314,7 +314,7 @@ def order_data_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_training_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes the demand training stage reports, in one row."""
     lines = _lines(spark, data_dir)
-    weekly = D.weekly_demand(lines)
+    weekly = _weekly_once(spark, data_dir)
     hist = D.history(weekly)
     series = weekly.select(*D.SERIES).distinct().agg(F.count(F.lit(1))).scalar()
     weeks = weekly.select("week_starting").distinct().agg(F.count(F.lit(1))).scalar()
