@@ -14,7 +14,7 @@ state-space form of Harvey (1989) started at the stationary distribution, with
 the innovation variance concentrated out. Stationarity and invertibility are
 kept by mapping unconstrained parameters through partial autocorrelations
 (Barndorff-Nielsen and Schou 1973; Monahan 1984). Starting values come from
-the Hannan-Rissanen (1982) regressions and from two fixed points in the two
+the Hannan-Rissanen (1982) regressions and from fixed points in the three
 usual likelihood basins of weekly counts; a batched BFGS with numerical
 gradients maximizes the likelihood from all of them and keeps the best
 optimum. The filter's final predicted state is kept, so point forecasts
@@ -297,21 +297,26 @@ def bfgs(x: np.ndarray, u0: np.ndarray, p: int, q: int, max_iter: int = 100,
     return u, f
 
 
+SAME_OPTIMUM = 1e-8  # log-likelihood per observation
+# Autoregressive and moving-average roots to start from, one pair of lists per likelihood basin.
+ROOT_STARTS = [
+    ([-0.93, 0.1], [-0.97, 0.9]),  # week-to-week alternation
+    ([0.93, 0.0], [0.97, 0.95]),  # slow drift, differencing nearly cancelled twice
+    ([0.5, -0.2], [0.95, 0.3]),  # short memory around a steady level
+]
+
+
 def shape_starts(p: int, q: int) -> list[np.ndarray]:
-    """Two fixed starting points, as partial autocorrelations, besides Hannan-Rissanen.
+    """Fixed starting points besides Hannan-Rissanen, one per entry of ``ROOT_STARTS``.
 
-    Weekly counts often have two separated likelihood modes: persistent
-    positive autocorrelation with a moving-average part close to the
-    invertibility boundary (the differencing nearly cancelled), and negative
-    autocorrelation with a moderate moving-average part. Starting in both
-    basins finds the better mode far more often than a single start.
+    Weekly counts have several separated likelihood modes, most with a
+    moving-average root close to the invertibility boundary. A start in each
+    basin finds the best mode far more often than starts near white noise.
     """
-    def unconstrained(ar_pacf: list[float], ma_pacf: list[float]) -> np.ndarray:
-        ar = (ar_pacf + [0.0] * p)[:p]
-        ma = (ma_pacf + [0.0] * q)[:q]
-        return np.arctanh(np.array(ar + ma, dtype=float))
+    def coefficients(roots: list[float], n: int) -> np.ndarray:
+        return np.atleast_1d(np.poly((roots + [0.0] * n)[:n]))[None, 1:]
 
-    return [unconstrained([0.8], [0.95, -0.95]), unconstrained([-0.5], [0.5])]
+    return [pack(-coefficients(ar, p), coefficients(ma, q))[0] for ar, ma in ROOT_STARTS]
 
 
 @dataclass
@@ -363,7 +368,8 @@ def fit_arima(levels: np.ndarray, p: int, q: int) -> ArimaFit:
     u, f = bfgs(np.concatenate([xs] * len(starts)), np.concatenate(starts), p, q)
     f = f.reshape(len(starts), rows.size)
     u = u.reshape(len(starts), rows.size, k)
-    best = u[np.argmin(f, axis=0), np.arange(rows.size)]
+    # Starts that reach the same optimum differ by rounding; the first of them counts, whatever the batch.
+    best = u[np.argmax(f <= f.min(axis=0) + SAME_OPTIMUM, axis=0), np.arange(rows.size)]
     ar, ma = unpack(best, p, q)
     with np.errstate(all="ignore"):
         loglike, sigma2, state = kalman_loglike(xs, ar, ma)

@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from menucast.operators import arima as A
+from menucast.operators import demand as D
 from menucast.operators import forecast as FC
+from menucast.plans import demand_jobs as DJ
 
 
 def simulate(ar, ma, n, batch, seed, sigma=1.0):
@@ -111,3 +113,18 @@ def test_spark_fit_isolates_failures(spark):
     by_key = {m["place_id"]: m for m in models}
     for i in range(5):
         assert by_key[i]["loglike"] == pytest.approx(direct.loglike[i], rel=1e-9)
+
+
+def test_fits_reach_the_best_of_random_starts(spark, sf001):
+    """Of a fixed sample of series, nearly all are within 0.1 of the best log-likelihood that eight random starts find."""
+    hist = DJ.series_history_job(spark, sf001).where(F.expr("size(filter(counts, c -> c > 0)) >= 20"))
+    counts = hist.orderBy("place_id", "item_id").limit(100).toPandas()["counts"]
+    levels = np.array(counts.tolist(), dtype=float)
+    x = np.diff(levels, axis=1)
+    rng = np.random.default_rng(11)
+    starts = np.arctanh(rng.uniform(-0.95, 0.95, (8 * len(x), 4)))
+    found, _ = A.bfgs(np.concatenate([x] * 8), starts, 2, 2)
+    loglike = A.kalman_loglike(np.concatenate([x] * 8), *A.unpack(found, 2, 2))[0].reshape(8, len(x))
+    best = np.where(np.isfinite(loglike), loglike, -np.inf).max(axis=0)
+    behind = best - A.fit_arima(levels, 2, 2).loglike > 0.1
+    assert behind.mean() <= 0.03
