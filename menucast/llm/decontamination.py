@@ -172,5 +172,8 @@ def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item, with their columns unchanged."""
+    """The rows of ``docs`` that hold no benchmark item, with their columns unchanged.
+
+    Rows without a doc_id cannot be told apart by what was found in them, so they stay.
+    """
     return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")

@@ -139,10 +139,11 @@ def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     A text that is null or has no letter, and any text if no language was
     learned, is 'und' with score 0. Equal counts go to the first language by name.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(filters)
+    # Only plain values are broadcast: executors may have no installed copy of this package.
+    shared = docs.sparkSession.sparkContext.broadcast((filters.languages, filters.masks))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters = shared.value
+        filters = LanguageFilters(*shared.value)
         for batch in batches:
             for rows, texts in text_slices(batch):
                 names, scores = filters.decide(texts) if filters.languages else ([UNKNOWN] * len(texts), np.zeros(len(texts)))

@@ -44,7 +44,8 @@ def dedup_lines(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and ``removed_lines``, how many those were.
 
     Texts with fewer lines than a window, and null texts, stay as they are. Rows
-    that share a doc_id count as one document. A column named removed_lines is replaced.
+    that share a doc_id count as one document; rows without one lose only lines that
+    repeat within their own text, and no other text loses lines to them. A column named removed_lines is replaced.
     """
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -230,12 +230,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     """doc_id, ``print`` and ``component_id``, the smallest doc_id reachable over links of at most ``max_bits`` bits.
 
     Texts without words (null, empty, only white space) have print 0 and link like any other.
+    Rows that share a doc_id count as one document; rows without one take no part and get no component_id.
     """
     marked = write_table(docs.sparkSession, fingerprints(docs, shingle_words), "fingerprints")
-    prints = marked.groupBy("print").agg(F.min("doc_id").alias("id")).checkpoint()
+    prints = marked.where("doc_id is not null").groupBy("print").agg(F.min("doc_id").alias("id")).checkpoint()
     groups = prints.join(components(close_links(prints, max_bits)).toDF("id", "low"), "id", "left")
-    return marked.join(groups.select("print", F.coalesce("low", "id").alias("component_id")), "print").select(
-        "doc_id", "print", "component_id")
+    return marked.join(groups.select("print", F.coalesce("low", "id").alias("least")), "print", "left").select(
+        "doc_id", "print", F.when(F.col("doc_id").isNotNull(), F.col("least")).alias("component_id"))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -190,6 +190,15 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the classifier keeps, with their columns unchanged."""
-    verdicts = judge_quality(docs, fit_quality(docs, labels))
-    return docs.join(verdicts.where("keep").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """The rows of ``docs`` that the classifier keeps, with their columns unchanged.
+
+    Each row is judged where it is read, also without a doc_id or with a repeated one.
+    """
+    model = fit_quality(docs, labels)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, texts in text_slices(batch):
+                yield rows.filter(pa.array(~(model.scores(*row_features(rows, texts))[-1] < KEEP_FROM)))
+
+    return docs.mapInArrow(keep, docs.schema) if model else docs

@@ -34,11 +34,12 @@ EXACT_FLOAT = 2.0 ** 53
 def quantize(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
     """vec_id and ``vector``, floor(scale * x) of each component as long.
 
-    Vectors that are null, or hold null or non-finite components, are left out.
+    Rows without a vec_id are left out, and so are vectors that are null or hold
+    null or non-finite components.
     """
     x = F.col("embedding").cast("array<double>")
     usable = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    return vectors.where(F.col("embedding").isNotNull() & usable).select(
+    return vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & usable).select(
         F.col("vec_id").cast("long"), F.transform(x, lambda v: F.floor(v * scale).cast("long")).alias("vector"))
 
 

@@ -19,3 +19,8 @@ def test_run_gives_tokens_of_odd_tables(spark, odd):
     tokens = corpus_pipeline.run(spark, odd)
     assert tokens.columns == ["doc_id", "ids", "decoded"]
     assert tokens.count() > 0 and tokens.where("ids is null or decoded is null").count() == 0
+
+
+def test_near_duplicate_stage_keeps_one_of_each_group_and_rows_without_an_id(spark):
+    docs = spark.createDataFrame([(None, "a b c"), (4, "a b c"), (6, "a b c"), (7, "other words here")], "doc_id long, text string")
+    assert sorted(r["doc_id"] or 0 for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [0, 4, 7]

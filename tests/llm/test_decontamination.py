@@ -38,3 +38,9 @@ def test_planted_items_are_found_and_clean_documents_kept(spark, sf001):
         assert any(" ".join(own[i:i + 12]) in words[doc_id] for i in range(len(own) - 11))
     kept = drop_leaks(docs, items)
     assert kept.columns == docs.columns and kept.count() == docs.count() - len({d for d, _ in found})
+
+
+def test_rows_without_an_id_stay(spark):
+    docs = spark.createDataFrame([(None, QUESTION), (1, QUESTION), (None, None), (2, "clean")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, QUESTION), (None, OTHER)], "item_id long, text string")
+    assert sorted(r["doc_id"] or 0 for r in drop_leaks(docs, items).collect()) == [0, 0, 2]

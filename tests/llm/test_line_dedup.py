@@ -33,3 +33,9 @@ def test_odd_texts(spark):
 def test_documents_match_brute_force(spark, odd):
     texts = {r[0]: r[1] for r in spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text").collect()}
     assert {r["doc_id"]: (r["text"], r["removed_lines"]) for r in document_line_dedup(spark, odd).collect()} == brute(texts)
+
+
+def test_rows_without_an_id_lose_only_their_own_repeats(spark):
+    rows = [(None, "a\nb\nc"), (None, "a\nb\nc\na\nb\nc"), (3, "a\nb\nc"), (5, "a\nb\nc\nd")]
+    found = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in found) == [(0, "a\nb\nc"), (0, "a\nb\nc"), (3, "a\nb\nc"), (5, "d")]

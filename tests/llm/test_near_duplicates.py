@@ -78,3 +78,8 @@ def test_documents_match_brute_force(spark, odd):
     found = {r["doc_id"]: tuple(r)[1:] for r in document_near_duplicates(spark, odd).collect()}
     groups = brute_groups(prints, 4)
     assert found == {i: (f"{p:016x}", groups[i]) for i, p in prints.items()}
+
+
+def test_rows_without_an_id_take_no_part(spark):
+    docs = spark.createDataFrame([(None, "a b c"), (None, "only here"), (4, "a b c"), (6, "a b c"), (6, "a b c")], "doc_id long, text string")
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in near_duplicate_groups(docs).collect()) == [(0, 0), (0, 0), (4, 4), (6, 4), (6, 4)]

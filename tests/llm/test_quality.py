@@ -26,3 +26,12 @@ def test_without_labels_everything_is_kept(spark):
     few = spark.createDataFrame([(1, 1, 0), (2, 0, 0), (2, 0, 0)], "doc_id long, quality int, toxic int")
     assert judge_quality(docs, fit_quality(docs, few)).count() == 3
     assert keep_good(docs.limit(0), few).count() == 0
+
+
+def test_rows_are_kept_by_their_text_whatever_their_id(spark, sf001):
+    docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
+    known = keep_good(docs, labels)
+    model = fit_quality(docs, labels)
+    assert known.count() == judge_quality(docs, model).where("keep").count() < docs.count()
+    bare = judge_quality(docs.selectExpr("cast(null as long) as doc_id", "text", "source", "lang", "n_chars"), model)
+    assert bare.where("keep").count() == known.count()

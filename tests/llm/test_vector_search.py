@@ -30,7 +30,7 @@ def test_search_is_exact_over_many_groups(spark, monkeypatch):
 
 def test_odd_vectors(spark):
     rows = [(0, [1.0, -0.01]), (1, None), (2, [None, 1.0]), (3, [math.nan, 1.0]), (4, [math.inf, 0.0]), (5, [0.5, 0.5]), (6, [1e6, 3e7]), (20, [0.0, 0.0])]
-    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").selectExpr("*", "1 as vector", "2 as score")
+    table = spark.createDataFrame([*rows, (None, [1.0, 1.0])], "vec_id long, embedding array<double>").selectExpr("*", "1 as vector", "2 as score")
     vectors = quantize(table)
     assert set(map(tuple, top_k(vectors.where("vec_id % 20 = 0"), vectors).collect())) == brute(rows)
     assert top_k(vectors.limit(0), vectors.limit(0)).count() == 0
