@@ -146,26 +146,31 @@ def point_forecasts(steps: Column) -> Column:
     """Level forecasts for steps 1..``steps`` from a model row's stored state.
 
     The differenced forecast is the state's first entry, and levels accumulate
-    from ``last_level``. Runs as a JVM-side fold over an array; steps are gathered
-    in runs of ``STEPS_PER_RUN``, so that long lists are not copied at every step.
+    from ``last_level``. Runs as JVM-side folds over arrays. A fold copies what it
+    carries at every step, so a first one only finds where each run of
+    ``STEPS_PER_RUN`` steps starts, and then each run gathers its own levels.
     """
-    init = F.struct(
-        F.col("state").alias("s"),
-        F.col("last_level").alias("lvl"),
-        F.array().cast("array<double>").alias("out"),
-        F.array().cast("array<array<double>>").alias("runs"),
-    )
+    run = F.sequence(F.lit(1), F.least(steps, F.lit(STEPS_PER_RUN)))
+    later_runs = F.sequence(F.lit(0), F.ceil(steps / STEPS_PER_RUN).cast("int") - 1)
 
-    def step(acc: Column, _h: Column) -> Column:
-        lvl = acc["lvl"] + acc["s"][0]
-        full = F.size(acc["out"]) >= STEPS_PER_RUN
-        return F.struct(
-            next_state(acc["s"]).alias("s"), lvl.alias("lvl"),
-            F.when(full, F.array(lvl)).otherwise(F.concat(acc["out"], F.array(lvl))).alias("out"),
-            F.when(full, F.concat(acc["runs"], F.array(acc["out"]))).otherwise(acc["runs"]).alias("runs"))
-
-    return F.when(steps >= 1, F.aggregate(
-        F.sequence(F.lit(1), steps), init, step, lambda a: F.concat(F.flatten(a["runs"]), a["out"])))
+    def advance(at: Column, _h: Column) -> Column:
+        return F.struct(next_state(at["s"]).alias("s"), (at["lvl"] + at["s"][0]).alias("lvl"))
+
+    def add_start(starts: Column, _run: Column) -> Column:
+        return F.concat(starts, F.array(F.aggregate(run, F.element_at(starts, -1), advance)))
+
+    def levels(start: Column) -> Column:
+        init = F.struct(start["s"].alias("s"), start["lvl"].alias("lvl"), F.array().cast("array<double>").alias("out"))
+
+        def step(acc: Column, _h: Column) -> Column:
+            lvl = acc["lvl"] + acc["s"][0]
+            return F.struct(next_state(acc["s"]).alias("s"), lvl.alias("lvl"), F.concat(acc["out"], F.array(lvl)).alias("out"))
+
+        return F.aggregate(run, init, step, lambda acc: acc["out"])
+
+    first = F.array(F.struct(F.col("state").alias("s"), F.col("last_level").alias("lvl")))
+    starts = F.aggregate(F.slice(later_runs, 2, F.size(later_runs)), first, add_start)
+    return F.when(steps >= 1, F.slice(F.flatten(F.transform(starts, levels)), 1, steps))
 
 
 def forecast_demand(models: DataFrame, as_of: dt.date, steps: int = DEFAULT_STEPS) -> DataFrame:

@@ -10,6 +10,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from menucast.operators import customers as C
 from menucast.operators import demand as D
@@ -216,3 +217,15 @@ def test_recent_activity_reads_raw_events(shop):
     assert got == {"u1": (2, 3, Decimal("14.00"), 5.0), "u2": (2, 6, Decimal("9.00"), 2.5),
                    "u3": (1, 0, Decimal("0.00"), 4.0)}
     assert rows["u2"]["age_group"] == "Unknown" and rows["u1"]["age_group"] == "18-24"
+
+
+def test_long_forecast_lists_follow_the_recurrence(spark):
+    state, level, expected = [0.1, 0.2], 20.0, []
+    for _ in range(1001):
+        level += state[0]
+        expected.append(level)
+        state = [0.5 * state[0] + state[1], 0.1 * state[0]]
+    model = spark.createDataFrame([([0.1, 0.2], [0.5, 0.1], 20.0)], "state array<double>, ar array<double>, last_level double")
+    for steps in (1, 256, 257, 1001):
+        assert model.select(FC.point_forecasts(F.lit(steps))).first()[0] == expected[:steps]
+    assert model.select(FC.point_forecasts(F.lit(0))).first()[0] is None
