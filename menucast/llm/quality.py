@@ -1,6 +1,6 @@
 """Document quality by co-training a content view and a metadata view.
 
-Two classifiers see different sides of a document: the mix of characters in its
+Two classifiers see different sides of a document: the characters and words of its
 text, and its metadata (source, language, length). Starting from the labelled
 documents, each labels those unlabelled documents it is sure of for the other,
 over several rounds. Labelled documents kept apart then calibrate both views and
@@ -9,6 +9,7 @@ weight them against each other, and the combined score judges all documents.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,6 +31,10 @@ CALIBRATION_SHARE = 0.3
 KEEP_FROM = 0.5
 SOURCE_BUCKETS, LANG_BUCKETS, LENGTH_BUCKETS = 64, 16, 32
 CLASSES = 16
+WORD_BUCKETS = 256
+FIT_ROWS = 4096
+# Thai, Lao, Japanese and Chinese write no spaces; each of their characters counts as a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff]")
 
 
 def byte_classes() -> np.ndarray:
@@ -43,7 +48,7 @@ def byte_classes() -> np.ndarray:
     return kinds
 
 
-def content_features(texts: list[str]) -> np.ndarray:
+def character_features(texts: list[str]) -> np.ndarray:
     """[texts, 256]: square roots of the shares of each pair of neighbouring character classes."""
     raw = [t.encode() + b"\n" for t in texts]
     kinds = byte_classes()[np.frombuffer(b"".join(raw), np.uint8)].astype(np.int64)
@@ -54,6 +59,24 @@ def content_features(texts: list[str]) -> np.ndarray:
     return np.sqrt(counts / np.maximum(lengths - 1, 1)[:, None]).astype(np.float32)
 
 
+def word_features(text: str) -> np.ndarray:
+    """The shares of words, and of word pairs, that came before in the text, of words equal to
+    the one before them, and square roots of the shares of hashed words."""
+    spaced = text if text.isascii() else UNSPACED.sub(r" \g<0> ", text)
+    words = np.array(list(map(zlib.crc32, spaced.lower().encode().split())), np.uint64)
+    pairs = words[:-1] << np.uint64(32) | words[1:]
+    n, n_pairs = max(1, len(words)), max(1, len(pairs))
+    repeats = [(len(words) - len(np.unique(words))) / n, (len(pairs) - len(np.unique(pairs))) / n_pairs,
+               np.count_nonzero(words[:-1] == words[1:]) / n_pairs]
+    hashed = np.bincount((words % np.uint64(WORD_BUCKETS)).astype(np.int64), minlength=WORD_BUCKETS)
+    return np.concatenate([repeats, np.sqrt(hashed / n)]).astype(np.float32)
+
+
+def content_features(texts: list[str]) -> np.ndarray:
+    """The character and word features of each whole text."""
+    return np.column_stack([character_features(texts), np.stack([word_features(t) for t in texts])])
+
+
 def metadata_features(sources: list, langs: list, lengths: list) -> np.ndarray:
     """One-hot buckets of source, language and the logarithm of the length; nulls have a value of their own."""
     out = np.zeros((len(sources), SOURCE_BUCKETS + LANG_BUCKETS + LENGTH_BUCKETS), np.float32)
@@ -71,12 +94,16 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.1) -> np.ndarray:
     """Weights of a logistic regression by Newton's method; the last one is the intercept."""
-    x = np.column_stack([x, np.ones(len(x))]).astype(float)
-    ridge = np.diag([penalty] * (x.shape[1] - 1) + [1e-6])
-    w = np.zeros(x.shape[1])
+    ridge = np.diag([penalty] * x.shape[1] + [1e-6])
+    w = np.zeros(x.shape[1] + 1)
     for _ in range(25):
-        p = sigmoid(x @ w)
-        step = np.linalg.solve((x * (p * (1 - p) + 1e-9)[:, None]).T @ x + ridge, x.T @ (y - p) - ridge @ w)
+        curvature, slope = ridge.copy(), -ridge @ w
+        for i in range(0, len(x), FIT_ROWS):  # bounds the memory of the wider copies
+            part = np.column_stack([x[i:i + FIT_ROWS], np.ones(len(x[i:i + FIT_ROWS]))]).astype(float)
+            p = sigmoid(part @ w)
+            curvature += (part * (p * (1 - p) + 1e-9)[:, None]).T @ part
+            slope += part.T @ (y[i:i + FIT_ROWS] - p)
+        step = np.linalg.solve(curvature, slope)
         w += step
         if np.abs(step).max() < 1e-6:
             break

@@ -11,6 +11,15 @@ def test_held_out_labels_are_predicted(spark, sf001):
     assert sum(r["keep"] == r["good"] for r in rows) / len(rows) > 0.95
 
 
+def test_repeated_words_are_bad_content(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    model = fit_quality(docs, labels.where("doc_id % 4 != 0"))
+    bad = judge_quality(docs, model).join(labels.where("doc_id % 4 = 0 and quality = 0"), "doc_id").select("keep", "content_score").collect()
+    assert len(bad) > 100
+    assert sum(not r["keep"] for r in bad) / len(bad) > 0.98
+    assert sum(r["content_score"] < 0.5 for r in bad) / len(bad) > 0.98
+
+
 def test_odd_rows_are_all_judged(spark, odd):
     found = document_quality(spark, odd)
     assert found.count() == spark.read.parquet(f"{odd}/documents.parquet").count()
