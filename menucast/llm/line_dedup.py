@@ -3,7 +3,8 @@
 Every three consecutive lines are hashed. A window that occurs more than once in
 the corpus stays where it first occurs (in the smallest doc_id, at its first
 position); each later occurrence covers its three lines, and the covered lines,
-merged over all windows, are removed.
+merged over all windows, are removed. A text with fewer than three lines is one
+shorter window.
 """
 
 from __future__ import annotations
@@ -21,11 +22,14 @@ WINDOW_LINES = 3
 
 
 def window_hashes(lines: list[str], size: int = WINDOW_LINES) -> list[bytes | None]:
-    """A 128-bit hash of each window of lines, None where all its lines are blank."""
+    """A 128-bit hash of each window of lines, None where all its lines are blank.
+
+    Fewer lines than a window make one shorter window, which equals no longer one.
+    """
     from xxhash import xxh3_128_digest
 
     digests = [xxh3_128_digest(line.encode()) if line.strip() else b"" for line in lines]
-    windows = zip(*(digests[i:] for i in range(size)), strict=False)
+    windows = zip(*(digests[i:] for i in range(min(size, len(lines)))), strict=False)
     return [xxh3_128_digest(b"|".join(w)) if any(w) else None for w in windows]
 
 
@@ -35,7 +39,7 @@ def drop_repeats(text: str, known: set[bytes], size: int = WINDOW_LINES) -> tupl
     seen, covered = set(), set()
     for at, digest in enumerate(window_hashes(lines, size)):
         if digest is not None and (digest in known or digest in seen):
-            covered.update(range(at, at + size))
+            covered.update(range(at, min(at + size, len(lines))))
         seen.add(digest)
     return "\n".join(line for i, line in enumerate(lines) if i not in covered), len(covered)
 
@@ -43,8 +47,8 @@ def drop_repeats(text: str, known: set[bytes], size: int = WINDOW_LINES) -> tupl
 def dedup_lines(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and ``removed_lines``, how many those were.
 
-    Texts with fewer lines than a window, and null texts, stay as they are. Rows
-    that share a doc_id count as one document; rows without one lose only lines that
+    Texts with fewer lines than a window are compared whole with each other; null
+    texts stay as they are. Rows that share a doc_id count as one document; rows without one lose only lines that
     repeat within their own text, and no other text loses lines to them. A column named removed_lines is replaced.
     """
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,11 +8,11 @@ def brute(texts: dict[int, str | None]) -> dict[int, tuple[str | None, int]]:
     seen, out = set(), {}
     for doc_id, text in sorted(texts.items()):
         lines, covered = (text or "").split("\n"), set()
-        for i in range(len(lines) - 2):
+        for i in range(max(1, len(lines) - 2)):
             window = tuple(lines[i:i + 3])
             if any(line.strip() for line in window):
                 if window in seen:
-                    covered |= {i, i + 1, i + 2}
+                    covered |= set(range(i, i + len(window)))
                 seen.add(window)
         out[doc_id] = None if text is None else "\n".join(t for i, t in enumerate(lines) if i not in covered), len(covered)
     return out
@@ -30,6 +30,12 @@ def test_odd_texts(spark):
     assert dedup_lines(docs.limit(0)).count() == 0
 
 
+def test_copies_of_short_texts_are_removed(spark):
+    rows = [(1, "one line"), (2, "a\nb"), (3, "one line"), (4, "a\nb"), (5, "a"), (6, "a\nb\nc"), (7, " "), (8, " "), (9, "a\nc")]
+    found = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("removed_lines > 0").collect()
+    assert sorted(map(tuple, found)) == [(3, "", 1), (4, "", 2)]
+
+
 def test_documents_match_brute_force(spark, odd):
     texts = {r[0]: r[1] for r in spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text").collect()}
     assert {r["doc_id"]: (r["text"], r["removed_lines"]) for r in document_line_dedup(spark, odd).collect()} == brute(texts)
