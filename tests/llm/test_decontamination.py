@@ -21,10 +21,33 @@ def test_copies_and_other_parameters_are_found(spark):
         # One name stands for two people, so the slots do not fit the question's.
         10: "A farmer named Paul sells 12 apples and 7 pears to Paul, and then Omar buys 9 kg of flour for her",
     }
-    assert leaks(spark, texts) == {(1, 1), (2, 1), (7, 2), (8, 1)}
+    assert leaks(spark, texts) == {(1, 1), (2, 1), (6, 1), (7, 2), (8, 1)}
     assert leaks(spark, {}) == leaks(spark, texts, []) == set()
 
 
+def test_values_of_other_lengths_are_found(spark):
+    item = "Paul has 12 apples and gives 5 of them to Anna, so how many apples does Paul have left?"
+    texts = {
+        1: item.replace("12", "twenty five").replace("Anna", "Mary Ann"), 2: item.replace("Paul", "Mary Ann").replace("5", "one hundred and six"),
+        3: item.replace("Paul", "Omar"), 4: item.replace("apples", "pears").replace("gives", "sells"),
+    }
+    assert leaks(spark, texts, [(1, item)]) == {(1, 1), (2, 1), (3, 1)}
+
+
+def test_short_items_and_items_full_of_values_are_found_by_their_words(spark):
+    rich = "Paul 12 Anna 7 Omar 350 Mia 4 Paul 9 Anna 8 and then they all went home 5 Omar 6 Mia 3 Paul 2 Anna 1"
+    items = [(1, "What is 15 times 12?"), (2, rich), (3, "Define osmosis.")]
+    texts = {1: "Well: what is 15 times 12?", 2: "What is 16 times 12?", 3: f"Read: {rich}", 4: "Please define osmosis now.",
+             5: "Omar 8 and then they all went home 7 Paul"}
+    assert leaks(spark, texts, items) == {(1, 1), (3, 2), (4, 3)}
+
+
+def test_one_inconsistent_value_does_not_hide_a_copy(spark):
+    items = [(1, QUESTION), (2, "The shop sold 12 red apples and then 7 green pears before it closed for the night.")]
+    texts = {1: QUESTION.replace("12 kg", "13 kg"), 2: items[1][1].replace("12", "5").replace("7", "5"), 3: QUESTION.lower()}
+    assert leaks(spark, texts, items) == {(1, 1), (2, 2), (3, 1)}
+
+
 def test_planted_items_are_found_and_clean_documents_kept(spark, sf001):
     docs, items = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "benchmark"))
     held = {(d["doc_id"], i["item_id"]) for d in docs.collect() for i in items.collect() if i["text"] and i["text"] in (d["text"] or "")}
