@@ -95,3 +95,39 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Ta
             held.append(batch.slice(start, end - start))
     if held:
         yield pa.Table.from_batches(held)
+
+
+class Minima:
+    """Finds, for many places at once, the next value below a bound. Each level holds the least of pairs of the one before."""
+
+    def __init__(self, values: np.ndarray):
+        self.size = len(values)
+        self.levels = [values]
+        while len(self.levels[-1]) > 1:
+            level = self.levels[-1]
+            if len(level) % 2:
+                level = self.levels[-1] = np.append(level, np.iinfo(level.dtype).max)
+            self.levels.append(np.minimum(level[::2], level[1::2]))
+
+    def next_below(self, start: np.ndarray, bound: np.ndarray) -> np.ndarray:
+        """The first index from each ``start`` on whose value is below its ``bound``; the array's length if there is none."""
+        out = np.full(len(start), self.size, np.int64)
+        rows, at = np.arange(len(start)), start.astype(np.int64)
+        found = []
+        for height, level in enumerate(self.levels):
+            inside = at < len(level)
+            rows, at = rows[inside], at[inside]
+            # A left one of two is looked at together with its neighbour, one level up.
+            check = (at & 1 == 1) | (len(level) == 1)
+            hit = check & (level[at] < bound[rows])
+            found.append((height, rows[hit], at[hit]))
+            at = (at + check)[~hit] >> 1
+            rows = rows[~hit]
+        rows, at = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for height, more, places in reversed(found):
+            rows, at = np.concatenate([rows, more]), np.concatenate([at, places])
+            if height:
+                at = 2 * at
+                at += self.levels[height - 1][at] >= bound[rows]
+        out[rows] = at
+        return out
