@@ -226,7 +226,8 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
                         [*ROW, "start", "common", "key", "piece", "copies", "words"])
 
     cuts = write_table(spark, docs.mapInArrow(cut, "doc long, version long, start int, windows int, key long, piece long"), "passage_cuts")
-    again = cuts.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    # Stored first, so that the join can split a key with very many places.
+    again = cuts.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key").checkpoint()
     cuts = write_table(spark, cuts.join(again, "key"), "passage_candidates")
     pieces = cuts.groupBy("key", "piece").agg(
         F.count("*").alias("copies"), F.min(F.struct(*ROW, "start", "windows")).alias("at")).checkpoint()
