@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from menucast.functions.numeric import MONEY_TOTAL, line_total
-from menucast.functions.time import day_part, utc_timestamp
+from menucast.functions.time import day_part, utc_date, utc_timestamp
 from menucast.operators.ordinal import dense_ordinal
 
 PROFILE_FIELDS = ["age_group", "area", "gender", "country"]
@@ -250,3 +250,19 @@ def recent_user_activity(events: DataFrame, as_of: dt.datetime, days_back: int =
     ``Unknown`` and 0.
     """
     return activity_from_partials(activity_partials(events, as_of, days_back))
+
+
+def shopper_retention(clean: DataFrame) -> DataFrame:
+    """For the shoppers who first bought in a month: how many bought again in each later month.
+
+    Every cohort has a row for each month up to the latest one with any purchase, also where nobody came back.
+    """
+    month = F.trunc(utc_date(F.unix_seconds("event_time")), "month")
+    active = clean.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()).groupBy("user_id").agg(F.collect_set(month).alias("months"))
+    counts = active.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month")).groupBy("cohort_month", "month").agg(
+        F.count(F.lit(1)).alias("active_shoppers")).checkpoint()
+    months = F.sequence("cohort_month", counts.agg(F.max("month")).scalar(), F.expr("INTERVAL 1 MONTH"))
+    cohorts = counts.where("month = cohort_month").select("cohort_month", F.col("active_shoppers").alias("cohort_size"), F.posexplode(months).alias("months_since", "month"))
+    back = F.coalesce("active_shoppers", F.lit(0).cast("bigint"))
+    return cohorts.join(counts, ["cohort_month", "month"], "left").select(
+        "cohort_month", "months_since", "cohort_size", back.alias("active_shoppers"), (back / F.col("cohort_size")).alias("retention"))

@@ -115,32 +115,25 @@ def demand_density(weekly: DataFrame, points: int = 200) -> DataFrame:
     so the work is split across tasks. Fewer than two distinct values give an
     empty result.
     """
-    values = weekly.select(F.col("total_orders").cast("double").alias("v"))
-    n = values.agg(F.count(F.lit(1)).cast("double")).scalar()
-    s = values.agg(F.stddev_samp("v")).scalar()
-    distinct = values.agg(F.count_distinct("v")).scalar()
-    vmin = values.agg(F.min("v")).scalar()
-    vmax = values.agg(F.max("v")).scalar()
-    bw = s * F.pow(n, F.lit(-0.2))
-    lo = vmin - F.lit(3.0) * bw
-    step = (vmax + F.lit(3.0) * bw - lo) / F.lit(float(points - 1))
-    grid = F.sequence(F.lit(0), F.lit(points - 1))
+    shared_dir(weekly.sparkSession)
+    # The distinct totals are few; kept once, they give the range, the spread and the kernels.
+    exact = "decimal(38,0)"
+    total, times = F.col("total_orders").cast(exact), F.col("times").cast(exact)
+    values = weekly.groupBy("total_orders").agg(F.count(F.lit(1)).alias("times")).checkpoint()
+    n, first, second, vmin, vmax = values.agg(
+        F.sum("times"), F.sum((times * total).cast(exact)), F.sum((times * total * total).cast(exact)), F.min("total_orders"), F.max("total_orders")).first()
+    several = vmin != vmax
+    bw = math.sqrt((n * int(second) - int(first) ** 2) / (n * (n - 1))) * n ** -0.2 if several else 1.0
+    lo = (vmin or 0) - 3.0 * bw
+    step = ((vmax or 0) + 3.0 * bw - lo) / (points - 1)
     kernels = F.transform(
-        grid,
-        lambda i: F.col("c") * F.exp(
-            -F.pow(F.col("lo") + i.cast("double") * F.col("step") - F.col("v"), 2)
-            / (F.lit(2.0) * F.col("bw") * F.col("bw"))),
-    )
-    counted = values.groupBy("v").agg(F.count(F.lit(1)).cast("double").alias("c"))
-    params = counted.where(distinct >= 2).select(
-        "v", "c", bw.alias("bw"), lo.alias("lo"), step.alias("step"))
-    parts = params.select(F.posexplode(kernels).alias("i", "k"))
-    summed = parts.groupBy("i").agg(F.sum("k").alias("k"))
-    norm = n * bw * F.lit(math.sqrt(2.0 * math.pi))
+        F.sequence(F.lit(0), F.lit(points - 1)),
+        lambda i: F.col("times") * F.exp(-F.pow(F.lit(lo) + i * F.lit(step) - F.col("total_orders"), 2) / F.lit(2.0 * bw * bw)))
+    summed = values.where(F.lit(several)).select(F.posexplode(kernels).alias("i", "k")).groupBy("i").agg(F.sum("k").alias("k"))
     return summed.select(
         F.col("i").cast("int").alias("i"),
-        (lo + F.col("i").cast("double") * step).alias("x"),
-        (F.col("k") / norm).alias("density"),
+        (F.lit(lo) + F.col("i") * F.lit(step)).alias("x"),
+        (F.col("k") / F.lit((n or 1) * bw * math.sqrt(2.0 * math.pi))).alias("density"),
     )
 
 

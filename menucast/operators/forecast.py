@@ -194,6 +194,25 @@ def forecast_demand(models: DataFrame, as_of: dt.date, steps: int = DEFAULT_STEP
     )
 
 
+def forecast_intervals(models: DataFrame, as_of: dt.date, steps: int = DEFAULT_STEPS, width: float = 1.96) -> DataFrame:
+    """The forecasts of :func:`forecast_demand` with a range of ``width`` standard errors to either side.
+
+    A shock moves the level of every later week by the model's response to it. The error of step h is the sum of
+    h independent shocks, each as far along that response as it is old. Coefficients count as known.
+    """
+    order = F.greatest(F.size("ar"), F.size("ma") + 1)
+    shock = F.concat(F.array(F.lit(1.0)), "ma", F.array_repeat(F.lit(0.0), order - F.size("ma") - 1))
+    response = models.where(F.col("status") == F.lit(OK)).withColumns({"state": shock, "last_level": F.lit(0.0)}).select(
+        *SERIES, "ar", "ma", "sigma2", point_forecasts(F.lit(steps)).alias("response"))
+    shocks = F.aggregate(F.slice("response", 1, F.col("step")), F.lit(0.0), lambda total, r: total + r * r)
+    error = F.sqrt(F.nanvl(F.coalesce("sigma2", F.lit(0.0)), F.lit(0.0)) * shocks)
+    rows = forecast_demand(models, as_of, steps).drop("predicted").join(response, SERIES).withColumn("std_error", error)
+    return rows.select(
+        *SERIES, "step", "forecast_date", "raw", "std_error",
+        clip_round(F.col("raw") - width * F.col("std_error")).alias("lower"),
+        clip_round(F.col("raw") + width * F.col("std_error")).alias("upper"), "ar", "ma", "sigma2")
+
+
 def effective_steps(steps: Column, default: int = DEFAULT_STEPS) -> Column:
     return F.coalesce(steps, F.lit(default)).cast("int")
 

@@ -17,8 +17,11 @@ from menucast.functions.time import utc_timestamp
 from menucast.operators import approx as A
 from menucast.operators import customers as C
 from menucast.operators import explore as X
+from menucast.operators import demand as D
 from menucast.operators import recommend as R
 from menucast.operators import segments as S
+from menucast.operators.personal import personal_recommendations
+from menucast.operators.revenue import place_revenue
 from menucast.plans.common import ACTIVITY_LOOKBACK_DAYS, REPORT_AS_OF, bundle_path
 from menucast.plans.demand_jobs import stored_models, write_json_documents
 from menucast.sources.models import SegmentBundle, load_segment_bundle, save_segment_bundle
@@ -280,6 +283,27 @@ def recommend_all_customers_job(spark: SparkSession, data_dir: str) -> DataFrame
     return write_table(spark, R.recommend_all(bundle.assignments, bundle.ranking), "recommendations")
 
 
+def personal_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three items for each shopper by what similar shoppers bought, written to the store."""
+    shared_dir(spark)
+    t = Tables(spark, data_dir)
+    matrix = C.user_item_matrix(C.clean_events(t.user_events))
+    return write_table(spark, personal_recommendations(matrix, C.catalog_day_parts(t.menu_catalog)), "personal_recommendations")
+
+
+def shopper_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new shoppers came back in later months."""
+    shared_dir(spark)
+    return C.shopper_retention(C.clean_events(Tables(spark, data_dir).user_events))
+
+
+def place_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly revenue of each place, with fulfilled lines at the price their item last sold for."""
+    t = Tables(spark, data_dir)
+    lines = D.checked_order_lines(t.shop_orders, t.order_items, t.places).where(F.col("reason").isNull() & F.col("fulfilled"))
+    return place_revenue(lines, C.clean_events(t.user_events))
+
+
 def segment_model_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the bundle, load it back, and report each part's size."""
     path = train_customer_segments(spark, data_dir)
@@ -342,17 +366,13 @@ def catalog_data_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def health_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loaded demand models and the shoppers and items of the segment bundle.
-
-    Every shopper with a clean event is in the shopper-to-cluster map, and every
-    priced catalog row in the item details, so both are counted at the source.
-    """
-    t = Tables(spark, data_dir)
+    """How many demand models, shoppers and items the stored bundles hold, whatever has arrived since they were trained."""
+    bundle = stored_segments(spark, data_dir)
     loaded = stored_models(spark, data_dir).agg(F.count_if(F.col("status") == "ok").alias("models_loaded"))
     return loaded.select(
         "models_loaded",
-        C.clean_events(t.user_events).agg(F.count_distinct("user_id")).scalar().alias("total_users"),
-        C.catalog_day_parts(t.menu_catalog).agg(F.count(F.lit(1))).scalar().alias("total_items"),
+        bundle.assignments.agg(F.count(F.lit(1))).scalar().alias("total_users"),
+        bundle.item_details.agg(F.count(F.lit(1))).scalar().alias("total_items"),
     )
 
 

@@ -17,6 +17,8 @@ from menucast.operators import approx as A
 from menucast.operators import demand as D
 from menucast.operators import explore as X
 from menucast.operators import forecast as FC
+from menucast.operators.intermittent import intermittent_demand
+from menucast.operators.reconcile import reconciled_forecasts
 from menucast.plans.common import (
     DEMAND_LOOKBACK_WEEKS,
     DEMAND_ORDER,
@@ -205,6 +207,37 @@ def forecast_all_series_job(spark: SparkSession, data_dir: str, as_of: dt.dateti
     return write_table(spark, forecasts, "forecasts")
 
 
+def forecast_intervals_job(spark: SparkSession, data_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
+    """The twelve forecasts of every stored ok model with their 95% ranges."""
+    return FC.forecast_intervals(stored_models(spark, data_dir), as_of.date(), FORECAST_STEPS)
+
+
+def intermittent_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected weekly demand of the series with too few weeks of sales for a model."""
+    hist = D.history(_weekly_once(spark, data_dir))
+    return intermittent_demand(hist.where(F.col("nonzero_weeks") < MIN_OBSERVATIONS))
+
+
+def reconciled_forecasts_job(spark: SparkSession, data_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
+    """Forecasts of every item and of each place's total that add up, written to the store.
+
+    Items without a usable model take the forecast for rare sales. Totals get a model of their own.
+    """
+    weekly = _weekly_once(spark, data_dir)
+    models = stored_models(spark, data_dir)
+    modelled = FC.forecast_demand(models, as_of.date(), FORECAST_STEPS).select(*D.SERIES, "step", F.col("raw").alias("base"))
+    others = D.history(weekly).join(models.where(F.col("status") == FC.OK).select(*D.SERIES), D.SERIES, "left_anti")
+    steps = F.explode(F.sequence(F.lit(1), F.lit(FORECAST_STEPS)))
+    rare = intermittent_demand(others).select(*D.SERIES, steps.alias("step"), F.col("weekly_forecast").alias("base"))
+    # A place's total is fitted like a series; its item number is only a stand-in.
+    per_place = weekly.groupBy("place_id", F.lit(0).cast("bigint").alias("item_id"), "week_starting").agg(F.sum("total_orders").alias("total_orders"))
+    totals = FC.forecast_demand(train_models(D.history(per_place)), as_of.date(), FORECAST_STEPS).select(
+        "place_id", "step", F.col("raw").alias("base")).checkpoint()
+    agreed = reconciled_forecasts(modelled.unionByName(rare), totals)
+    return write_table(spark, agreed.select(
+        *D.SERIES, "step", F.date_add(F.lit(as_of.date()), F.col("step") * 7).alias("forecast_date"), "base", "reconciled"), "reconciled_forecasts")
+
+
 def forecast_on_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit ARIMA(2,1,2) to each requested series on the fly; raw forecasts."""
     t = Tables(spark, data_dir)

@@ -31,6 +31,7 @@ BATCH = {
     "order_week_labels": DJ.order_week_labels_job,
     "forecast_request_validation": DJ.forecast_request_validation_job,
     "backfill_latest_week_demand": DJ.backfill_latest_week_demand_job,
+    "intermittent_demand": DJ.intermittent_demand_job,
     "items_bought_together": DJ.items_bought_together_job,
     "load_order_lines": DJ.load_order_lines_job,
     "status_values": DJ.status_values_job,
@@ -52,6 +53,9 @@ BATCH = {
     "recommend_request_validation": CJ.recommend_request_validation_job,
     "event_data_quality": CJ.event_data_quality_job,
     "catalog_data_quality": CJ.catalog_data_quality_job,
+    "personal_recommendations": CJ.personal_recommendations_job,
+    "place_revenue": CJ.place_revenue_job,
+    "shopper_retention": CJ.shopper_retention_job,
     "segment_training_counts": CJ.segment_training_counts_job,
 }
 
@@ -94,3 +98,9 @@ def test_stream_matches_batch_sql(spark, odd, name):
 
 def test_item_popularity_stream_matches_sql(spark, odd):
     assert_same_rows(SJ.streaming_item_popularity_job(spark, odd), odd, _sql("item_popularity", STREAMING))
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_silent_places_stream_matches_sql(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    assert_same_rows(SJ.silent_places_job(spark, data_dir), data_dir, _sql("silent_places", STREAMING))

@@ -8,11 +8,13 @@ from decimal import ROUND_HALF_EVEN, Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from menucast.operators import arima as A
 from menucast.operators import customers as C
 from menucast.plans import customer_jobs as CJ
 from menucast.plans import demand_jobs as DJ
+from menucast.sources.schemas import TABLES
 from menucast.sources.tables import Tables
 
 
@@ -76,13 +78,19 @@ def test_default_lists_follow_the_stored_ranking(spark, sf0001):
     assert set(recs["user_id"]) == {u for u, c in clusters.items() if c in expected}
 
 
-def test_health_summary_counts(spark, sf0001):
-    row = CJ.health_summary_job(spark, sf0001).first()
-    models = DJ.stored_models(spark, sf0001)
-    assert row["models_loaded"] == models.where("status = 'ok'").count()
-    clean = C.clean_events(Tables(spark, sf0001).user_events)
-    assert row["total_users"] == clean.where("user_id IS NOT NULL").select("user_id").distinct().count()
-    assert row["total_items"] == Tables(spark, sf0001).menu_catalog.where("price > 0").count()
+def test_health_summary_counts_what_the_bundles_hold(spark, sf0001, tmp_path):
+    for name in TABLES:
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    t = Tables(spark, sf0001)
+    row = CJ.health_summary_job(spark, str(tmp_path)).first()
+    assert row["models_loaded"] == DJ.stored_models(spark, sf0001).where("status = 'ok'").count()
+    assert row["total_users"] == C.clean_events(t.user_events).where("user_id IS NOT NULL").select("user_id").distinct().count()
+    assert row["total_items"] == t.menu_catalog.where("price > 0").count()
+    # Shoppers and items that arrive after training are not in the bundle.
+    t.user_events.where("quantity > 0 AND original_price > 0").limit(1).withColumn("user_id", F.lit("arrived later")).write.mode("append").parquet(
+        f"{tmp_path}/user_events.parquet")
+    t.menu_catalog.where("price > 0").limit(3).write.mode("append").parquet(f"{tmp_path}/menu_catalog.parquet")
+    assert CJ.health_summary_job(spark, str(tmp_path)).first() == row
 
 
 def test_on_demand_forecasts_match_a_direct_fit(spark, sf0001):
