@@ -22,20 +22,18 @@ from menucast.llm.common import read_table, text_slices
 
 UNKNOWN = "und"
 GRAM_BYTES = 4
-FILTER_BITS = 20
+POSITIONS_PER_GRAM = 16  # at least, in a filter
 PROBES = 2
-# Bounds of the fit: texts per language, characters of each, and n-grams kept.
-TRAIN_TEXTS = 4000
-TRAIN_BYTES = 20_000
-GRAMS_PER_LANGUAGE = 20_000
+TRAIN_TEXTS = 4000  # per language, the bound of the fit
 HELD_OUT_OF = 5
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 MIX = tuple(np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5))
 
 
 def letters(text: str) -> str:
-    """The lower-case letters of a text, with one space for anything else."""
-    return NOT_LETTERS.sub(" ", text.lower()).strip()
+    """The lower-case letters of a text, with one space for anything else; '' if it has no letter."""
+    found = NOT_LETTERS.sub(" ", text.lower()).strip()
+    return found if any(map(str.isalpha, found)) else ""  # characters such as a half or a circled two are numbers
 
 
 def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -54,9 +52,9 @@ def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return codes[inside], text[:n][inside]
 
 
-def probes(codes: np.ndarray) -> list[np.ndarray]:
-    """The filter positions of each n-gram."""
-    return [(codes.astype(np.uint64) * m) >> np.uint64(64 - FILTER_BITS) for m in MIX[:PROBES]]
+def probes(codes: np.ndarray, positions: int) -> list[np.ndarray]:
+    """The places of each n-gram in filters of ``positions`` places, a power of two."""
+    return [(codes.astype(np.uint64) * m) >> np.uint64(65 - positions.bit_length()) for m in MIX[:PROBES]]
 
 
 @dataclass
@@ -69,9 +67,10 @@ class LanguageFilters:
     @classmethod
     def of(cls, grams_of: dict[str, np.ndarray]) -> LanguageFilters:
         languages = sorted(grams_of)
-        masks = np.zeros((1 << FILTER_BITS, -(-max(1, len(languages)) // 64)), np.uint64)
+        positions = 1 << (POSITIONS_PER_GRAM * max(map(len, grams_of.values()), default=1)).bit_length()
+        masks = np.zeros((positions, -(-max(1, len(languages)) // 64)), np.uint64)
         for i, language in enumerate(languages):
-            for position in probes(grams_of[language]):
+            for position in probes(grams_of[language], positions):
                 masks[position, i // 64] |= np.uint64(1 << i % 64)
         return cls(languages, masks)
 
@@ -84,7 +83,7 @@ class LanguageFilters:
         """Language and score of each text; the score is the winner's share of all corrected counts."""
         texts = [letters(t) for t in texts]
         codes, text = grams(texts)
-        first, *others = probes(codes)
+        first, *others = probes(codes, len(self.masks))
         found = self.masks[first]
         for position in others:
             found &= self.masks[position]
@@ -102,17 +101,21 @@ class LanguageFilters:
 def fit_languages(docs: DataFrame) -> LanguageFilters:
     """Learn the filters from the texts of ``docs`` (text, lang) whose lang is not null.
 
-    The fit reads the first ``TRAIN_BYTES`` characters of about ``TRAIN_TEXTS``
-    texts per language, chosen by a hash of doc_id. A language keeps the n-grams that make up a larger
-    share of its text than of the average language's, most frequent first.
+    The fit reads about ``TRAIN_TEXTS`` whole texts per language, chosen by a hash of doc_id.
+    See :func:`typical_grams` for what is learned from them.
     """
+    return LanguageFilters.of({lang: own["gram"].to_numpy(np.uint32) for lang, own in typical_grams(docs).toPandas().groupby("lang")})
+
+
+def typical_grams(docs: DataFrame) -> DataFrame:
+    """lang and each ``gram`` that makes up a larger share of its text than of the average language's."""
     labelled = docs.where("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageFilters.of({})
+        return docs.sparkSession.createDataFrame([], "lang string, gram long")
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, TRAIN_TEXTS / n))))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
-    chosen = labelled.where(draw < share[F.col("lang")]).select("lang", F.left("text", F.lit(TRAIN_BYTES)).alias("text"))
+    chosen = labelled.where(draw < share[F.col("lang")]).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,10 +130,7 @@ def fit_languages(docs: DataFrame) -> LanguageFilters:
     counts = chosen.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     shares = counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("lang")))
     total = F.sum("share").over(Window.partitionBy("gram"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("share"), "gram"))
-    rows = (shares.withColumn("total", total).where(F.col("share") * len(sizes) >= F.col("total"))
-            .withColumn("rank", rank).where(F.col("rank") <= GRAMS_PER_LANGUAGE).select("lang", "gram").toPandas())
-    return LanguageFilters.of({lang: own["gram"].to_numpy(np.uint32) for lang, own in rows.groupby("lang")})
+    return shares.withColumn("total", total).where(F.col("share") * len(sizes) >= F.col("total")).select("lang", "gram")
 
 
 def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:

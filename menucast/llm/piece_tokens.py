@@ -9,12 +9,13 @@ piece or steps back. Positions from which no valid continuation exists are set i
 bitfield and not tried again.
 
 No piece holds a space mark after another character, so a text is encoded word
-by word, and frequent words only once.
+by word, and frequent words only once. Words are cut again behind letters, where no piece goes on with punctuation.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +32,33 @@ WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 MODEL_FILE = "piece_bpe_32k.model"
 
 
+class Fitting(dict):
+    """For one piece, the longest start of each other piece that can follow it, '' if there is none."""
+
+    def __init__(self, encoder: PieceEncoder, left: str):
+        super().__init__({"": ""})
+        self.encoder, self.left = encoder, left
+
+    def __missing__(self, piece: str) -> str:
+        # Two pieces are compatible if merging their text again gives the same two.
+        fits = not self.left or self.encoder.merge(self.left + piece) == [self.left, piece]
+        self.encoder.after.pairs += 1
+        self[piece] = found = piece if fits else self[self.encoder.shorter[piece]]
+        return found
+
+
+class Followers(dict):
+    """A :class:`Fitting` for each piece met so far."""
+
+    def __init__(self, encoder: PieceEncoder):
+        super().__init__()
+        self.encoder, self.pairs = encoder, 0
+
+    def __missing__(self, left: str) -> Fitting:
+        self[left] = found = Fitting(self.encoder, left)
+        return found
+
+
 class PieceEncoder:
     """Encodes as the sentencepiece library does with a BPE model that leaves texts as they are."""
 
@@ -38,7 +66,7 @@ class PieceEncoder:
         import ahocorasick
         from sentencepiece import SentencePieceProcessor
 
-        library = SentencePieceProcessor(model_file=path)
+        self.library = library = SentencePieceProcessor(model_file=path)
         self.scores: dict[str, float] = {}
         self.ids: dict[str, int] = {}
         self.pieces = [library.id_to_piece(i) for i in range(library.get_piece_size())]
@@ -50,11 +78,16 @@ class PieceEncoder:
                 self.scores[piece], self.ids[piece] = library.get_score(i), i
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
-            self.automaton.add_word(piece, piece)
+            self.automaton.add_word(piece, (len(piece) - 1, piece))
+        # Letters, and whatever else some piece has behind one, stay together.
+        behind = {b for p in self.ids for a, b in zip(p, p[1:], strict=False) if a.isalpha() and not b.isalpha() and b != SPACE}
+        inner = "(?:" + "|".join([r"[^\W\d_]", *map(re.escape, sorted(behind))]) + ")" if behind else r"[^\W\d_]"
+        self.parts = re.compile(f"{SPACE}+(?:(?!{inner})[^{SPACE}])*{inner}*|(?:(?!{inner})[^{SPACE}])+{inner}*|{inner}+")
+        self.foreign = re.compile("[^" + re.escape("".join(p for p in self.ids if len(p) == 1)) + "]")
         self.automaton.make_automaton()
         # The next shorter piece with the same start, '' if there is none.
         self.shorter = {p: next((p[:i] for i in range(len(p) - 1, 0, -1) if p[:i] in self.ids), "") for p in self.ids}
-        self.compatible: dict[tuple[str, str], bool] = {}
+        self.after = Followers(self)
         self.known: dict[str, bytes] = {}
 
     def merge(self, text: str) -> list[str]:
@@ -70,23 +103,11 @@ class PieceEncoder:
                 return parts
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
-    def fits(self, left: str, right: str) -> bool:
-        """Whether merging the text of two pieces again gives the same two pieces."""
-        pair = left, right
-        fit = self.compatible.get(pair)
-        if fit is None:
-            if len(self.compatible) > CACHED_PAIRS:
-                self.compatible.clear()
-            fit = self.compatible[pair] = self.merge(left + right) == [left, right]
-        return fit
-
     def longest_at(self, text: str) -> list[str]:
         """The longest piece that starts at each position."""
         found = [""] * len(text)
-        for end, piece in self.automaton.iter(text):
-            start = end + 1 - len(piece)
-            if len(piece) > len(found[start]):
-                found[start] = piece
+        for end, (before, piece) in self.automaton.iter(text):
+            found[end - before] = piece  # matches come by their ends, so the last one from a start is the longest
         return found
 
     def backtrack(self, text: str) -> list[str]:
@@ -94,41 +115,47 @@ class PieceEncoder:
 
         Where the longest matches in a row are compatible, they are it already.
         """
-        path = [piece for _, piece in self.automaton.iter_long(text)]
-        if all(map(self.fits, path, path[1:])):
-            return path
+        longest = [piece for _, (_, piece) in self.automaton.iter_long(text)]
+        after, shorter = self.after, self.shorter
+        for i, (left, right) in enumerate(zip(longest, longest[1:], strict=False), 1):
+            if after[left][right] != right:
+                break
+        else:
+            return longest
         found = self.longest_at(text)
         failed = 0  # bit i: no valid encoding goes on from position i
-        path = []
-        at, piece = 0, found[0]
+        path = ["", *longest[:i]]
+        at = sum(map(len, path))
+        piece = after[path[-1]][longest[i]]
         while True:
-            end = at + len(piece)
-            if piece and not failed >> end & 1 and (not path or self.fits(path[-1], piece)):
+            while piece and failed >> at + len(piece) & 1:
+                piece = after[path[-1]][shorter[piece]]
+            if piece:
                 path.append(piece)
-                at = end
+                at += len(piece)
                 if at == len(text):
-                    return path
-                piece = found[at]
-                continue
-            piece = self.shorter.get(piece, "")
-            while not piece:
+                    return path[1:]
+                piece = after[piece][found[at]]
+            else:
                 failed |= 1 << at
-                at -= len(path[-1])
-                piece = self.shorter[path.pop()]
-
-    def encode_word(self, word: str) -> list[int]:
-        if self.ids.keys() >= set(word):
-            return [self.ids[p] for p in self.backtrack(word)]
+                last = path.pop()
+                at -= len(last)
+                piece = after[path[-1]][shorter[last]]
+
+    def encode_part(self, part: str) -> bytes:
+        """The ids of a text that pieces never join to what is around it, as 32-bit integers."""
+        if not self.foreign.search(part):
+            return array("i", [self.ids[p] for p in self.backtrack(part)]).tobytes()
         out: list[int] = []
         start = 0
-        for i, char in enumerate(word + "\0"):
-            if i == len(word) or char not in self.ids:
+        for i, char in enumerate(part + "\0"):
+            if i == len(part) or char not in self.ids:
                 if i > start:
-                    out += [self.ids[p] for p in self.backtrack(word[start:i])]
-                if i < len(word):
+                    out += [self.ids[p] for p in self.backtrack(part[start:i])]
+                if i < len(part):
                     out += [self.bytes[b] for b in char.encode()]
                 start = i + 1
-        return out
+        return array("i", out).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text as 32-bit integers."""
@@ -136,29 +163,42 @@ class PieceEncoder:
             return b""
         words = WORDS.findall(SPACE + text.replace(" ", SPACE))
         known = self.known
-        new = set(words).difference(known)
-        for word in new:
-            known[word] = np.array(self.encode_word(word), np.int32).tobytes()
+        new = list(set(words).difference(known))
+        for word in new[:]:
+            parts = self.parts.findall(word)
+            for part in parts:
+                if part not in known:
+                    known[part] = self.encode_part(part)
+                    new.append(part)
+            if len(parts) > 1:
+                known[word] = b"".join(map(known.__getitem__, parts))
+        if self.after.pairs > CACHED_PAIRS:
+            self.after = Followers(self)
         ids = b"".join(map(known.__getitem__, words))
         if len(known) > CACHED_WORDS:  # the first words stay, which are mostly the frequent ones
             for word in new:
-                del known[word]
+                known.pop(word, None)
         return ids
 
 
-def encode_pieces(docs: DataFrame, model_dir: str | None = None, model_file: str = MODEL_FILE) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_dir: str | None = None, model_file: str = MODEL_FILE, with_decoded: bool = False) -> DataFrame:
     """doc_id and ``ids``, the piece ids of each whole text, without begin or end ids.
 
-    A null or empty text has no ids.
+    A null or empty text has no ids. ``with_decoded`` adds ``decoded`` as :func:`decode_pieces` does, without
+    handing the ids to another step first.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = per_worker(PieceEncoder, tokenizer_path(model_dir, model_file))
         for batch in batches:
             for rows, texts in text_slices(batch):
-                ids = list_array([encoder.encode(t) for t in texts], np.int32, pa.int32())
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), ids], ["doc_id", "ids"])
+                ids = [encoder.encode(t) for t in texts]
+                columns = {"doc_id": rows.column("doc_id"), "ids": list_array(ids, np.int32, pa.int32())}
+                if with_decoded:
+                    columns["decoded"] = pa.array([encoder.library.decode(array("i", i).tolist()) for i in ids], pa.string())
+                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        encode, "doc_id long, ids array<int>" + (", decoded string" if with_decoded else ""))
 
 
 def decode_pieces(tokens: DataFrame, model_dir: str | None = None, model_file: str = MODEL_FILE) -> DataFrame:
@@ -180,7 +220,7 @@ def decode_pieces(tokens: DataFrame, model_dir: str | None = None, model_file: s
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; digests of its ids and of the decoded text."""
-    pieces = decode_pieces(encode_pieces(read_table(spark, data_dir, "documents")))
+    pieces = encode_pieces(read_table(spark, data_dir, "documents"), with_decoded=True)
     return pieces.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
