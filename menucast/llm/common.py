@@ -50,9 +50,14 @@ def free_name(table: DataFrame, name: str) -> str:
 
 
 def open_folder(path: str):
-    """The file system of a path or URI and the path within it, for files that tasks write themselves."""
+    """The file system of a path or URI and the path within it, for files that tasks write themselves.
+
+    Spark's names for S3 mean the same store.
+    """
     from pyarrow import fs
 
+    scheme, colon, rest = path.partition("://")
+    path = f"s3://{rest}" if scheme in ("s3a", "s3n") and colon else path
     return fs.FileSystem.from_uri(path if ":" in path.partition("/")[0] else f"file://{os.path.abspath(path)}")
 
 

@@ -29,7 +29,10 @@ MATCHED_WINDOWS = MATCHED_WORDS - WINDOW_WORDS + 1
 FILTER_BITS = 24
 CACHED_WORDS = 1_000_000
 
-TOKENS = re.compile(r"\d+(?:[.,:]\d+)*|[^\W\d_]+(?:['’][^\W\d_]+)*|[.!?:\n]|[%€$£¥°]")
+# Scripts written without spaces, from Thai to Chinese; each of their letters counts as a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+LETTERS = rf"[^\W\d_{UNSPACED}]+"
+TOKENS = re.compile(rf"\d+(?:[.,:]\d+)*|{LETTERS}(?:['’]{LETTERS})*|[{UNSPACED}]|[.!?:\n]|[%€$£¥°]")
 # Units of measure, time and money, recognised behind a number.
 UNITS = frozenset("""
     % ° $ € £ ¥ mm cm m km in inch inches ft foot feet yd yard yards mi mile miles mg g kg t lb lbs oz ton tons
@@ -205,14 +208,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of doc_id and item_id where the document holds the benchmark item or a re-parameterised copy.
 
     ``matched_windows`` counts the item's windows of one size in the most complete copy,
-    out of ``item_windows``. Null and empty texts match nothing.
+    out of ``item_windows``. Null and empty texts match nothing. An item of a single word is only found in
+    documents that hold no other word.
     """
     sizes = set(range(1, MATCHED_WORDS + 1))
     items = text_windows(benchmark.where("item_id is not null"), "item_id", {True: sizes, False: sizes}).checkpoint()
     used = {True: set(), False: set()}
     for row in items.select("exact", "size").distinct().collect():
         used[row["exact"]].add(row["size"])
-    found = text_windows(docs, "doc_id", used, bitmap(items)).drop("length")
+    found = text_windows(docs, "doc_id", used, bitmap(items)).where("size > 1 or length = 1").drop("length")
     items = items.withColumnsRenamed({"at": "item_at", "slots": "item_slots"})
     matches = found.join(items, ["exact", "size", "code"]).withColumn("pairs", F.arrays_zip("item_slots", "slots"))
     names = F.filter("pairs", lambda pair: pair["item_slots"].bitwiseAND(7) == CAPITAL)

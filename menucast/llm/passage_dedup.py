@@ -231,7 +231,8 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     cuts = write_table(spark, cuts.join(again, "key"), "passage_candidates")
     pieces = cuts.groupBy("key", "piece").agg(
         F.count("*").alias("copies"), F.min(F.struct(*ROW, "start", "windows")).alias("at")).checkpoint()
-    common = pieces.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > PIECES_PER_KEY).select("key", F.lit(True).alias("common"))
+    common = pieces.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > PIECES_PER_KEY).select(
+        "key", F.lit(True).alias("common")).checkpoint()  # at most one in so many pieces
     # One place to read each piece from, and every place of the common ones.
     wanted = pieces.join(common, "key", "left_anti").select("at.*", "key", "piece", "copies", F.lit(False).alias("common")).unionByName(
         cuts.join(common, "key").select(*ROW, "start", "windows", "key", "piece", F.lit(1).cast("long").alias("copies"), "common"))

@@ -1,7 +1,7 @@
 """Token-id files: tokenized documents as Parquet, readable in parts.
 
 A file row is one document: ``doc_id``, ``n_tokens``, ``file_start`` (tokens of
-the file's earlier documents) and the list ``ids``. Rows lie in ascending
+earlier documents that the same task wrote, in this file or the ones before) and the list ``ids``. Rows lie in ascending
 ``doc_id`` order within and across files. Token ids are dictionary-encoded (a
 vocabulary fits one dictionary page), the other columns delta-encoded. Small
 row groups and pages with their page indexes let a reader fetch the metadata
@@ -94,7 +94,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_dir: str | None = No
                       tokenizer_file: str = "word_bpe_49k.json", end_id: int = END_ID) -> None:
     """Encode every text of ``docs`` (doc_id, text), close it with ``end_id`` and write token files.
 
-    A null text counts as empty. An empty table gives files without rows.
+    A null text counts as empty. Rows without a doc_id come first, and rows that share one stay apart,
+    next to each other in any order. An empty table gives files without rows.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = per_worker(WordEncoder, tokenizer_path(tokenizer_dir, tokenizer_file))
@@ -125,10 +126,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     columns, and only the row groups and pages that can match.
     """
     files = spark.read.parquet(path).select("*", F.col("_metadata.file_path").alias("file"))
-    sizes = files.groupBy("file").agg(F.min("doc_id").alias("first"), F.sum("n_tokens").alias("tokens"))
+    sizes = files.groupBy("file").agg(
+        F.min("doc_id").alias("first"), F.min("file_start").alias("skipped"), F.sum("n_tokens").alias("tokens"))
     # One row per file, so a window over all of them stays small.
-    before = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("file", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("before"))
+    before = Window.orderBy("first", "skipped").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("file", (F.coalesce(F.sum("tokens").over(before), F.lit(0)) - F.col("skipped")).alias("before"))
     # They are broadcast, so that the ids are not shuffled.
     return files.join(F.broadcast(starts), "file").select(
         "doc_id", (F.col("before") + F.col("file_start")).alias("start"), "n_tokens", "ids")

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from menucast.llm.common import read_table, sorted_groups
+from menucast.sources.store import write_table
 
 TOP_K = 20
 SCALE = 64
@@ -35,12 +36,13 @@ def quantize(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
     """vec_id and ``vector``, floor(scale * x) of each component as long.
 
     Rows without a vec_id are left out, and so are vectors that are null or hold
-    null or non-finite components.
+    null or non-finite components. Of several vectors with one vec_id the smallest counts.
     """
     x = F.col("embedding").cast("array<double>")
     usable = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     return vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & usable).select(
-        F.col("vec_id").cast("long"), F.transform(x, lambda v: F.floor(v * scale).cast("long")).alias("vector"))
+        F.col("vec_id").cast("long"), F.transform(x, lambda v: F.floor(v * scale).cast("long")).alias("vector")).groupBy("vec_id").agg(
+        F.min("vector").alias("vector"))
 
 
 def rest_norms(data: np.ndarray) -> np.ndarray:
@@ -142,7 +144,9 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = TOP_K) -> DataFram
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(block.ids[query]), pa.array(vec), pa.array(score)], ["query_id", "vec_id", "score"])
 
-    found = (dealt.repartition("cell").sortWithinPartitions("cell")
+    # A fixed number of tasks, as cells take far more time than their size suggests.
+    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = (dealt.repartition(tasks, "cell").sortWithinPartitions("cell")
              .mapInArrow(search, "query_id long, vec_id long, score long"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
@@ -150,5 +154,5 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = TOP_K) -> DataFram
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest vectors of every twentieth embedding among all others."""
-    vectors = quantize(read_table(spark, data_dir, "embeddings"))
+    vectors = write_table(spark, quantize(read_table(spark, data_dir, "embeddings")), "integer_vectors")
     return top_k(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors)

@@ -67,3 +67,14 @@ def test_rows_without_an_id_stay(spark):
     docs = spark.createDataFrame([(None, QUESTION), (1, QUESTION), (None, None), (2, "clean")], "doc_id long, text string")
     items = spark.createDataFrame([(1, QUESTION), (None, OTHER)], "item_id long, text string")
     assert sorted(r["doc_id"] or 0 for r in drop_leaks(docs, items).collect()) == [0, 0, 2]
+
+
+def test_single_words_match_no_longer_text(spark):
+    items = [(1, "Yes"), (2, "42")]
+    assert leaks(spark, {1: "Yes, we are open today.", 2: "yes!", 3: "Room 42 is free.", 4: "42"}, items) == {(2, 1), (4, 2)}
+
+
+def test_items_inside_unspaced_text_are_found(spark):
+    items = [(1, "世界上最长的河流是哪一条河"), (2, "แม่น้ำที่ยาวที่สุดในโลก")]
+    texts = {1: "请回答下面的问题世界上最长的河流是哪一条河谢谢大家", 2: "คำถามแม่น้ำที่ยาวที่สุดในโลกคืออะไร", 3: "世界上最长的桥在哪里", 4: "แม่น้ำ"}
+    assert leaks(spark, texts, items) == {(1, 1), (2, 2)}

@@ -57,3 +57,18 @@ def test_documents_match_the_tokenizer(spark, odd):
     rows = [tuple(r) for r in spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text").collect()]
     found = sorted(map(tuple, document_token_files(spark, odd).collect()))
     assert found == expected(rows)
+
+
+def test_starts_count_over_files_with_a_row_limit(spark, tmp_path):
+    rows = [*TEXTS, *((i, "one two") for i in range(100, 130)), (110, "one two"), (None, "one two")]
+    limit = "spark.sql.files.maxRecordsPerFile"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "4")
+    try:
+        write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path / "tokens"))
+    finally:
+        spark.conf.set(limit, before)
+    assert len(glob.glob(str(tmp_path / "tokens/*.parquet"))) > 8
+    found = sorted(read_token_files(spark, str(tmp_path / "tokens")).select("start", "n_tokens").collect())
+    assert len(found) == len(rows)
+    assert [r["start"] for r in found] == [0, *np.cumsum([r["n_tokens"] for r in found])[:-1].tolist()]

@@ -40,3 +40,10 @@ def test_embeddings_match_brute_force(spark, odd):
     rows = [tuple(r) for r in spark.read.parquet(f"{odd}/embeddings.parquet").select("vec_id", "embedding").collect()]
     found = nearest_embeddings(spark, odd).collect()
     assert set(map(tuple, found)) == brute(rows) and len(found) == len(set(found))
+
+
+def test_repeated_ids_count_once(spark):
+    rows = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (1, [3.0, 1.0]), (1, [2.0, 5.0]), (2, [1.5, 0.0])]
+    vectors = quantize(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    found = top_k(vectors.where("vec_id = 20"), vectors).collect()
+    assert sorted(map(tuple, found)) == [(20, 1, 1, 2 * 64 * 64), (20, 2, 2, 96 * 64)]

@@ -58,3 +58,15 @@ def test_empty_table(spark, tmp_path):
 def test_pages_match_direct_grouping(spark, odd):
     pages = [tuple(r) for r in spark.read.parquet(f"{odd}/pages.parquet").select("page_id", "html").collect()]
     assert {r["page_id"]: tuple(r)[1:] for r in page_bundles(spark, odd).collect()} == expected(pages)
+
+
+def test_object_store_paths_reach_the_store(monkeypatch):
+    import types
+
+    import pyarrow.fs
+
+    from menucast.llm.common import open_folder
+
+    monkeypatch.setattr(pyarrow.fs, "FileSystem", types.SimpleNamespace(from_uri=lambda uri: uri))
+    assert open_folder("s3a://bucket/pages") == open_folder("s3://bucket/pages") == "s3://bucket/pages"
+    assert open_folder("hdfs://name/pages") == "hdfs://name/pages" and open_folder("/tmp/pages") == "file:///tmp/pages"
