@@ -129,12 +129,15 @@ class PassageIndex:
         length = np.maximum(self.shared[low], self.shared[high])
         return self.size - self.before.next_below(self.size - low, length), self.after.next_below(high, length), length
 
-    def repeats(self, text: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """For each place in the texts that end at ``ends``, the length of the longest text from there that occurs twice or more."""
+    def repeats(self, text: np.ndarray, ends: np.ndarray, sizes: np.ndarray, least: int) -> np.ndarray:
+        """For each place in the texts that end at ``ends``, the length of the longest text from there that occurs twice or more.
+
+        Lengths under ``least`` may come out smaller: a text whose match can't grow to it any more is left.
+        """
         out = np.zeros(len(text), np.int32)
         low, high, length = np.zeros(len(ends), np.int64), np.full(len(ends), self.size), np.zeros(len(ends), np.int64)
         for back in range(1, int(sizes.max(initial=0)) + 1):
-            live = np.flatnonzero(sizes >= back)
+            live = np.flatnonzero((sizes >= back) & (length + sizes - back + 1 >= least))
             todo = live
             while len(todo):
                 below, above = self.extend(text[ends[todo] - back], low[todo], high[todo])
@@ -145,6 +148,7 @@ class PassageIndex:
                 todo = todo[~fits]
                 todo = todo[length[todo] > 0]
                 low[todo], high[todo], length[todo] = self.shorten(low[todo], high[todo])
+                todo = todo[length[todo] + sizes[todo] - back + 1 >= least]
             out[ends[live] - back] = length[live]
         return out
 
@@ -158,7 +162,7 @@ def repeated_windows(pieces: pa.Table, window: int) -> pa.RecordBatch:
     sizes = np.array([len(t) // 8 for t in texts])
     ends = np.cumsum((sizes + 1) * copies) - 1
     text = np.unique(words, return_inverse=True)[1]  # the separator comes first
-    found = PassageIndex(text, int(sizes.max())).repeats(text, ends, sizes) >= window
+    found = PassageIndex(text, int(sizes.max())).repeats(text, ends, sizes, window) >= window
     edges = np.diff(np.concatenate([[False], found, [False]]).astype(np.int8))
     first, last = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1) - 1
     piece = np.searchsorted(ends, first)
