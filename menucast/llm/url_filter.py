@@ -5,6 +5,9 @@ pattern character. Reading a URL character shifts every bit one place on and
 keeps those whose pattern character fits (Shift-And), so all patterns advance at
 once over many URLs at once. Two wildcards hold their bit in place: ``*`` over any
 characters, ``+`` over characters other than a slash.
+
+Memory grows in proportion to the length of all patterns, and URLs are read in
+slices whose bits fit a fixed size, so lists of many thousands of rules work too.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from menucast.llm.common import read_table, text_slices
 
 ANY, IN_HOST = "*", "+"
 WORD_BITS = 64
+STATE_VALUES = 1 << 18  # words and results held at once, over all URLs of a slice
 
 # (host, path, verdict): holds for the host and its subdomains and paths with that start.
 RULES = (
@@ -41,7 +45,7 @@ class Automaton:
     fits: np.ndarray  # [256, words]: pattern characters that equal this byte
     holds: np.ndarray  # [256, words]: wildcards that this byte does not leave
     first: np.ndarray  # [words]: before any character
-    last: np.ndarray  # [patterns, words]: the end of each pattern
+    last: np.ndarray  # [patterns]: the bit that ends each pattern
 
     @classmethod
     def of(cls, patterns: Sequence[str]) -> Automaton:
@@ -52,7 +56,7 @@ class Automaton:
         bits = sum(1 + sum(c not in (ANY, IN_HOST) for c in map(chr, p.encode())) for p in patterns)
         words = -(-max(bits, 1) // WORD_BITS)
         fits, holds = np.zeros((256, words), np.uint64), np.zeros((256, words), np.uint64)
-        first, last = np.zeros(words, np.uint64), np.zeros((len(patterns), words), np.uint64)
+        first, last = np.zeros(words, np.uint64), np.zeros(len(patterns), np.int64)
         at = -1
         for number, pattern in enumerate(patterns):
             at += 1
@@ -66,9 +70,15 @@ class Automaton:
                 else:
                     at += 1
                     fits[byte, at // WORD_BITS] |= np.uint64(1 << at % WORD_BITS)
-            last[number, at // WORD_BITS] |= np.uint64(1 << at % WORD_BITS)
+            last[number] = at
         return cls(fits, holds, first, last)
 
+    def slices(self, texts: list[bytes]) -> Iterator[tuple[slice, np.ndarray]]:
+        """``match`` for as many texts at a time as fit the state size."""
+        step = max(1, STATE_VALUES // (len(self.first) + len(self.last)))
+        for i in range(0, len(texts), step):
+            yield slice(i, i + step), self.match(texts[i:i + step])
+
     def match(self, texts: list[bytes]) -> np.ndarray:
         """[texts, patterns]: whether each whole text fits each pattern."""
         lengths = np.array([len(t) for t in texts])
@@ -84,8 +94,7 @@ class Automaton:
             moved[:, 1:] |= now[:, :-1] >> np.uint64(WORD_BITS - 1)
             state[:n] = moved & self.fits[seen] | now & self.holds[seen]
         out = np.zeros((len(texts), len(self.last)), bool)
-        for number, end in enumerate(self.last):
-            out[order, number] = (state & end).any(axis=1)
+        out[order] = state[:, self.last // WORD_BITS] >> (self.last % WORD_BITS).astype(np.uint64) & np.uint64(1)
         return out
 
 
@@ -111,8 +120,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     # A rule's characters are literal: none of them may be a wildcard.
     if any(c in h + p for h, p, _ in ranked for c in (ANY, IN_HOST)):
         raise ValueError("rules name hosts and paths without wildcards")
-    patterns = [p for host, path, _ in ranked for p in (host + path + ANY, f"{IN_HOST}.{host}{path}{ANY}")]
-    automaton = Automaton.of([*patterns, *blocked])
+    # A dot before each URL lets one pattern fit a host and its subdomains.
+    automaton = Automaton.of([*(f"{IN_HOST}.{host}{path}{ANY}" for host, path, _ in ranked), *("." + p for p in blocked)])
     names = np.array([h + p for h, p, _ in ranked] + [None], object)
     verdicts = np.array([v for _, _, v in ranked] + [None], object)
 
@@ -120,10 +129,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
         for batch in batches:
             for rows, urls in text_slices(batch, "url"):
                 parts = [split_url(u) for u in urls]
-                fits = automaton.match([(h + p).encode() for h, p in parts])
-                by_rule = fits[:, :len(patterns)].reshape(len(urls), -1, 2).any(axis=2)
-                by_rule = np.column_stack([by_rule, np.ones(len(urls), bool)]).argmax(axis=1)
-                other = np.where(fits[:, len(patterns):].any(axis=1), "block", "allow")
+                by_rule, stopped = np.zeros(len(urls), np.int64), np.zeros(len(urls), bool)
+                for at, fits in automaton.slices([f".{h}{p}".encode() for h, p in parts]):
+                    own = fits[:, :len(ranked)]
+                    by_rule[at] = np.column_stack([own, np.ones(len(own), bool)]).argmax(axis=1)
+                    stopped[at] = fits[:, len(ranked):].any(axis=1)
+                other = np.where(stopped, "block", "allow")
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("page_id"), *(pa.array(x, pa.string()) for x in (
                         [h for h, _ in parts], [p for _, p in parts], names[by_rule],

@@ -41,6 +41,20 @@ def test_many_patterns_span_words():
             assert fits == bool(re.fullmatch(expression, text.decode())), (text, pattern)
 
 
+def test_thousands_of_rules(spark):
+    rules = [(f"site{i % 1700}.{'net' if i % 3 else 'org'}", f"/part{i}/"[:i % 9 + 1], "allow" if i % 2 else "block") for i in range(5000)]
+    blocked = [f"*bad{i}*" for i in range(1000)]
+    urls = [f"http://{'www.' * (i % 2)}site{i * 7}.{'net' if i % 5 else 'org'}/part{i * 7}/bad{i * 30}" for i in range(300)]
+    found = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules, blocked).collect()
+    ranked = sorted(rules, key=lambda r: -len(r[0] + r[1]))
+    for row in found:
+        host, path = row["host"], row["path"]
+        fits = next((r for r in ranked if (host == r[0] or host.endswith("." + r[0])) and path.startswith(r[1])), None)
+        other = "block" if any(b.strip("*") in host + path for b in blocked) else "allow"
+        assert (row["rule"], row["verdict"]) == ((fits[0] + fits[1], fits[2]) if fits else (None, other))
+    assert {r["rule"] is None for r in found} == {True, False}
+
+
 def test_pages_match_plain_matching(spark, odd):
     urls = {r[0]: r[1] for r in spark.read.parquet(f"{odd}/pages.parquet").select("page_id", "url").collect()}
     assert {r["page_id"]: tuple(r)[1:] for r in page_url_verdicts(spark, odd).collect()} == {i: brute(u) for i, u in urls.items()}
