@@ -19,6 +19,7 @@ from menucast.operators import explore as X
 from menucast.operators import forecast as FC
 from menucast.operators.intermittent import intermittent_demand
 from menucast.operators.reconcile import reconciled_forecasts
+from menucast.operators.shifts import demand_shifts
 from menucast.plans.common import (
     DEMAND_LOOKBACK_WEEKS,
     DEMAND_ORDER,
@@ -106,6 +107,12 @@ def eligible_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.eligible_series(D.history(_weekly_once(spark, data_dir)), MIN_OBSERVATIONS)
 
 
+def demand_shifts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks in which a series that gets a model moved to another level, so that its older weeks mislead the model."""
+    hist = D.history(_weekly_once(spark, data_dir))
+    return demand_shifts(hist.where(F.col("nonzero_weeks") >= MIN_OBSERVATIONS))
+
+
 def latest_week_demand_job(spark: SparkSession, data_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
     """Fulfilled lines per series in its latest Sunday-based week of the lookback."""
     t = Tables(spark, data_dir)
