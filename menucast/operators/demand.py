@@ -25,6 +25,11 @@ FULFILLED = "Fulfilled"
 FIRST_MILLIS = 100_000_000_000  # line times from here on are epoch milliseconds, smaller ones seconds
 
 
+def line_time() -> Column:
+    """The time of an order line from its ``created``, in seconds or milliseconds."""
+    return F.when(F.col("created") >= FIRST_MILLIS, F.timestamp_millis("created")).otherwise(F.timestamp_seconds("created"))
+
+
 def order_lines(orders: DataFrame, items: DataFrame, places: DataFrame) -> DataFrame:
     """One row per order line joined to its order and its place.
 
@@ -40,8 +45,7 @@ def order_lines(orders: DataFrame, items: DataFrame, places: DataFrame) -> DataF
     )
     i = items.select(
         F.col("id").alias("line_id"),
-        F.when(F.col("created") >= FIRST_MILLIS, F.timestamp_millis("created"))
-        .otherwise(F.timestamp_seconds("created")).alias("line_created"),
+        line_time().alias("line_created"),
         F.col("title").alias("item_title"),
         "item_id",
         "order_id",
@@ -87,6 +91,19 @@ def weekly_demand(
     return weekly
 
 
+def demand_totals(weekly: DataFrame) -> DataFrame:
+    """Weekly demand of every place and item, place and item alone, and all together, told apart by ``level``.
+
+    ``series`` counts the place and item pairs behind a total. The key that a level sums over is null.
+    """
+    keys = ["place_id", "item_id"]
+    sets = [[*kept, "week_starting"] for kept in (keys, keys[:1], keys[1:], [])]
+    level = F.element_at(F.array(*map(F.lit, ("place and item", "place", "item", "all"))), (F.grouping_id() / 2).cast("int") + 1)
+    return weekly.groupingSets(sets, *keys, "week_starting").agg(
+        level.alias("level"), F.sum("total_orders").alias("total_orders"), F.count(F.lit(1)).alias("series")).select(
+        "level", *keys, "week_starting", "total_orders", "series")
+
+
 def weekly_demand_from_tables(
     orders: DataFrame,
     items: DataFrame,

@@ -22,6 +22,7 @@ from menucast.operators import recommend as R
 from menucast.operators import segments as S
 from menucast.operators.personal import personal_recommendations
 from menucast.operators.revenue import place_revenue
+from menucast.operators.visits import shopping_visits
 from menucast.plans.common import ACTIVITY_LOOKBACK_DAYS, REPORT_AS_OF, bundle_path
 from menucast.plans.demand_jobs import stored_models, write_json_documents
 from menucast.sources.models import SegmentBundle, load_segment_bundle, save_segment_bundle
@@ -297,6 +298,11 @@ def shopper_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.shopper_retention(C.clean_events(Tables(spark, data_dir).user_events))
 
 
+def shopping_visits_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shopper's visits: purchases less than three hours apart, with their length and spend."""
+    return shopping_visits(C.clean_events(Tables(spark, data_dir).user_events))
+
+
 def place_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly revenue of each place, with fulfilled lines at the price their item last sold for."""
     t = Tables(spark, data_dir)

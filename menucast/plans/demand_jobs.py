@@ -74,6 +74,11 @@ def weekly_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(spark, _weekly(spark, data_dir), "weekly_demand")
 
 
+def demand_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly demand per item of a place, per place, per item and overall, in one table."""
+    return D.demand_totals(_weekly(spark, data_dir))
+
+
 def weekly_demand_fulfilled_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly counts of lines with status exactly ``Fulfilled``."""
     t = Tables(spark, data_dir)

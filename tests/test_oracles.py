@@ -21,6 +21,7 @@ STREAMING = Path(SJ.__file__).parent
 
 BATCH = {
     "weekly_demand": DJ.weekly_demand_job,
+    "demand_totals": DJ.demand_totals_job,
     "weekly_demand_fulfilled": DJ.weekly_demand_fulfilled_job,
     "weekly_demand_since": DJ.weekly_demand_since_job,
     "dense_weekly_demand": DJ.dense_weekly_demand_job,
@@ -54,6 +55,7 @@ BATCH = {
     "event_data_quality": CJ.event_data_quality_job,
     "catalog_data_quality": CJ.catalog_data_quality_job,
     "personal_recommendations": CJ.personal_recommendations_job,
+    "shopping_visits": CJ.shopping_visits_job,
     "place_revenue": CJ.place_revenue_job,
     "shopper_retention": CJ.shopper_retention_job,
     "segment_training_counts": CJ.segment_training_counts_job,
@@ -81,7 +83,7 @@ def test_job_matches_sql_on_odd_rows(spark, odd, name):
 
 @pytest.mark.parametrize("name", [
     "weekly_demand", "dense_weekly_demand", "latest_week_demand", "catalog_day_parts",
-    "user_profiles", "item_details", "scaled_features", "recent_user_activity", "order_data_quality",
+    "demand_totals", "shopping_visits", "user_profiles", "item_details", "scaled_features", "recent_user_activity", "order_data_quality",
 ])
 def test_job_matches_sql_at_scale(spark, sf001, name):
     assert_same_rows(BATCH[name](spark, sf001), sf001, _sql(name))
@@ -104,3 +106,9 @@ def test_item_popularity_stream_matches_sql(spark, odd):
 def test_silent_places_stream_matches_sql(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(SJ.silent_places_job(spark, data_dir), data_dir, _sql("silent_places", STREAMING))
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_orders_without_lines_stream_matches_sql(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    assert_same_rows(SJ.orders_without_lines_job(spark, data_dir), data_dir, _sql("orders_without_lines", STREAMING))
