@@ -27,7 +27,9 @@ MIN_LITERAL_WORDS = 4
 MATCHED_WORDS = 13
 MATCHED_WINDOWS = MATCHED_WORDS - WINDOW_WORDS + 1
 FILTER_BITS = 24
-CACHED_WORDS = 1_000_000
+# These bound a task's memory, most of which would otherwise go to words met once.
+CACHED_WORDS = 200_000
+SLICE_BYTES = 1_000_000
 
 # Scripts written without spaces, from Thai to Chinese; each of their letters counts as a word.
 UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
@@ -169,7 +171,7 @@ def text_windows(table: DataFrame, key: str, sizes: dict[bool, set[int]], wanted
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, wanted = TokenCodes(), shared.value
         for batch in batches:
-            for rows, texts in text_slices(batch):
+            for rows, texts in text_slices(batch, limit=SLICE_BYTES):
                 keys, out = rows.column(0).to_pylist(), []
                 for exact, words in zip((True, False), read_words(texts, codes), strict=True):
                     if wanted is None and not exact:
