@@ -28,6 +28,8 @@ TOP_K = 10
 QUERY_TERMS = 200_000  # of one block of queries, which goes to every task
 BLOCK_DOCS = 64
 BLOCKS_AT_ONCE = 8
+# A shard's row takes megabytes. Parquet looks at its buffers only every 100 rows by default and reads a whole row group at once.
+STORED = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
 LONG_LIST = 8  # a list is long if it holds over one in so many of a shard's documents
 SHARD = "doc_ids array<long>, lengths array<int>, n_docs long, n_terms long, terms array<string>, ends array<int>, docs array<int>, counts array<int>"
 # Letters, digits and everything outside ASCII make up terms; the rest becomes a space.
@@ -63,6 +65,11 @@ def index_documents(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(build, SHARD)
 
 
+def store_index(docs: DataFrame) -> DataFrame:
+    """The index of ``docs``, written to the store in row groups of a few shards."""
+    return write_table(docs.sparkSession, index_documents(docs), "lexical_index", **STORED)
+
+
 @dataclass
 class Queries:
     """A block of queries: the terms of all of them and each one's places among those terms."""
@@ -200,5 +207,4 @@ def search_index(index: DataFrame, items: DataFrame, k: int = TOP_K, query_terms
 
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that rank highest for each benchmark text."""
-    index = write_table(spark, index_documents(read_table(spark, data_dir, "documents")), "lexical_index")
-    return search_index(index, read_table(spark, data_dir, "benchmark"))
+    return search_index(store_index(read_table(spark, data_dir, "documents")), read_table(spark, data_dir, "benchmark"))

@@ -4,7 +4,10 @@ import math
 import re
 from collections import Counter
 
-from menucast.llm.lexical_search import benchmark_matches, index_documents, search_index, terms_of
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
+from menucast.llm.lexical_search import benchmark_matches, index_documents, search_index, store_index, terms_of
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -61,3 +64,12 @@ def test_odd_rows_ties_and_query_blocks(spark):
         assert len(found) == len(set(found)) and set(found) == brute(docs, items, 4)
     assert search_index(index_documents(table.limit(0)), queries).count() == 0
     assert search_index(index, queries.limit(0)).count() == 0
+
+
+def test_index_is_stored_in_small_row_groups(spark):
+    """Made-up texts of 3 MB: a task that writes or reads the index must not hold all of its shards at once."""
+    words = F.transform(F.sequence(F.lit(1), F.lit(200_000)), lambda i: F.hex(F.xxhash64(F.col("id"), i)))
+    docs = spark.range(0, 12, 1, 1).select(F.col("id").alias("doc_id"), F.array_join(words, " ").alias("text"))
+    files = [pq.ParquetFile(f.removeprefix("file://")) for f in store_index(docs).inputFiles()]
+    groups = [f.metadata.row_group(i).num_rows for f in files for i in range(f.num_row_groups)]
+    assert sum(groups) >= 6 and max(groups) <= 4
