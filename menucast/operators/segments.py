@@ -23,6 +23,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from menucast.sources.store import new_run_id, store_root, write_run
 
 DEFAULT_K, DEFAULT_SEED, DEFAULT_STARTS, DEFAULT_MAX_ITER = 8, 42, 10, 300
+# Multiples of 2^-24 add up exactly to sums of 5e8, in whatever order tasks deliver them.
+STEPS_PER_UNIT = float(1 << 24)
 
 
 ML_VECTORS = StructType([StructField("user_id", StringType()), StructField("features", VectorUDT())])
@@ -32,10 +34,13 @@ def as_ml_vectors(vectors: DataFrame) -> DataFrame:
     """``(user_id, size, indices, values)`` rows as MLlib sparse vectors.
 
     The fields of a sparse vector (type 0) are written as a table and read back
-    under MLlib's vector type, so no row passes through Python.
+    under MLlib's vector type, so no row passes through Python. Values are rounded
+    to 24 binary places: the means of unchanged clusters then stay equal to the last
+    bit, and k-means sees that no centre moves.
     """
     spark = vectors.sparkSession
-    fields = F.struct(F.lit(0).cast("tinyint").alias("type"), "size", "indices", "values")
+    values = F.transform("values", lambda v: F.rint(v * STEPS_PER_UNIT) / STEPS_PER_UNIT)
+    fields = F.struct(F.lit(0).cast("tinyint").alias("type"), "size", "indices", values.alias("values"))
     path = write_run(vectors.select("user_id", fields.alias("features")), store_root(spark), "tables/segment_vectors", new_run_id())
     return spark.read.schema(ML_VECTORS).parquet(path)
 

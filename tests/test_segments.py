@@ -57,3 +57,13 @@ def test_assignment_ties_go_to_the_smaller_cluster(spark):
     vectors = spark.createDataFrame([("a", 1, [0], [1.0])], "user_id string, size int, indices array<int>, values array<double>")
     centres = spark.createDataFrame([(1, [0.0]), (0, [2.0])], "cluster int, centre array<double>")
     assert S.assign_segments(vectors, centres).first()["cluster"] == 0
+
+
+def test_sums_do_not_depend_on_the_order_of_shoppers(spark):
+    """Otherwise rounding keeps the centres moving and every fit runs to its last iteration."""
+    values = np.random.default_rng(3).lognormal(size=2000)
+    rows = [(f"u{i}", 1, [0], [float(v)]) for i, v in enumerate(values)]
+    vectors = spark.createDataFrame(rows, "user_id string, size int, indices array<int>, values array<double>")
+    stored = np.array([r.features.values[0] for r in S.as_ml_vectors(vectors).orderBy("user_id").collect()])
+    assert len({float(np.cumsum(np.random.default_rng(i).permutation(stored))[-1]) for i in range(20)}) == 1
+    assert np.allclose(np.sort(stored), np.sort(values), rtol=0, atol=1e-7)
