@@ -1,22 +1,43 @@
 """Exploratory analyses of weekly demand and data-quality checks.
 
-Decomposition runs as window functions over series that are already
-partitioned by their key; the histogram and the kernel density aggregate per
-bin or grid point with map-side combining, so no step gathers the values in
-one place. Data-quality checks count equal rows first and scan each table twice.
+Decomposition works on whole series, each in the row that holds it. The
+histogram and the kernel density aggregate per bin or grid point with
+map-side combining, so no step gathers the values in one place. Data-quality checks count equal rows first and scan each table twice.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from menucast.functions.time import UNKNOWN, day_part
 from menucast.operators.demand import SERIES
 from menucast.sources.store import shared_dir
 
+SERIES_PER_SPLIT = 256
+
+
+def decompose(x: np.ndarray, period: int) -> tuple[np.ndarray, np.ndarray]:
+    """Trend (NaN where its window leaves the series) and seasonal part of each row of ``x``; see :func:`seasonal_decomposition`."""
+    rows, n = x.shape
+    half = period // 2
+    sums = np.cumsum(np.pad(x, ((0, 0), (1, 0))), axis=1)
+    window = sums[:, 2 * half + 1:] - sums[:, :n - 2 * half]
+    if period % 2 == 0:
+        window = window - 0.5 * (x[:, :n - 2 * half] + x[:, 2 * half:])
+    trend = np.full((rows, n), np.nan)
+    trend[:, half:n - half] = window / period
+    periods = -(-n // period)
+    phases = np.pad(x - trend, ((0, 0), (0, periods * period - n)), constant_values=np.nan).reshape(rows, periods, period)
+    means = np.nanmean(phases, axis=1)
+    means -= means.mean(axis=1, keepdims=True)
+    return trend, np.tile(means, periods)[:, :n]
+
 
 def seasonal_decomposition(hist: DataFrame, period: int = 52) -> DataFrame:
     """Additive split of every series into trend, seasonal and residual parts.
@@ -27,47 +48,28 @@ def seasonal_decomposition(hist: DataFrame, period: int = 52) -> DataFrame:
     window leaves the series. The seasonal term of phase ``i mod period`` is
     the mean detrended value of that phase, shifted so the phases average
     zero. Series shorter than two periods give no rows.
+
+    A series is split where its row is, a few rows at a time, so nothing is shuffled or sorted.
     """
-    m = period
-    h = m // 2
-    rows = hist.where(F.size("weeks") >= 2 * m).select(
-        *SERIES, "weeks", F.posexplode("counts").alias("i", "x"))
-    rows = rows.select(
-        *SERIES,
-        F.element_at("weeks", F.col("i") + 1).alias("week_starting"),
-        "i",
-        F.col("x").cast("double").alias("x"),
-    )
-    ordered = Window.partitionBy(*SERIES).orderBy("i")
-    framed = rows.select(
-        "*",
-        F.lag("x", h).over(ordered).alias("first"),
-        F.lead("x", h).over(ordered).alias("last"),
-        F.sum("x").over(ordered.rowsBetween(-h, h)).alias("window_sum"),
-    )
-    first, last, window_sum = F.col("first"), F.col("last"), F.col("window_sum")
-    if m % 2 == 0:
-        trend = (window_sum - F.lit(0.5) * (first + last)) / F.lit(float(m))
-    else:
-        trend = window_sum / F.lit(float(m))
-    trend = F.when(first.isNotNull() & last.isNotNull(), trend)
-    with_trend = framed.withColumn("phase", F.col("i") % m).withColumn("trend", trend)
-    by_phase = Window.partitionBy(*SERIES, "phase")
-    phase_mean = F.avg(F.col("x") - F.col("trend")).over(by_phase)
-    phase_rows = F.count(F.lit(1)).over(by_phase)
-    with_phase = with_trend.withColumn("s_phase", phase_mean).withColumn("n_phase", phase_rows)
-    # Each phase contributes once to the mean of the phase terms, whatever
-    # number of rows it has.
-    centre = F.sum(F.col("s_phase") / F.col("n_phase")).over(Window.partitionBy(*SERIES)) / F.lit(float(m))
-    seasonal = F.col("s_phase") - centre
-    out = with_phase.withColumn("seasonal", seasonal)
-    return out.select(
-        *SERIES, "week_starting",
-        F.col("x").alias("observed"),
-        "trend",
-        "seasonal",
-        (F.col("x") - F.col("trend") - F.col("seasonal")).alias("resid"),
-    )
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = np.asarray(batch.column("counts").value_lengths())
+            for n in np.unique(lengths):
+                alike = np.flatnonzero(lengths == n)
+                for start in range(0, len(alike), SERIES_PER_SPLIT):
+                    yield parts(batch.take(pa.array(alike[start:start + SERIES_PER_SPLIT])), n)
+
+    def parts(series: pa.RecordBatch, n: int) -> pa.RecordBatch:
+        x = np.asarray(series.column("counts").flatten(), dtype=float).reshape(-1, n)
+        trend, seasonal = decompose(x, period)
+        each = pa.array(np.repeat(np.arange(len(x)), n))
+        values = [pa.array(v.ravel(), from_pandas=True) for v in (x, trend, seasonal, x - trend - seasonal)]
+        return pa.RecordBatch.from_arrays([*(series.column(c).take(each) for c in SERIES), series.column("weeks").flatten(), *values],
+                                          [*SERIES, "week_starting", "observed", "trend", "seasonal", "resid"])
+
+    long_enough = hist.where(F.size("weeks") >= 2 * period).select(*SERIES, "weeks", "counts")
+    keys = ", ".join(f"{c} {hist.schema[c].dataType.simpleString()}" for c in SERIES)
+    return long_enough.mapInArrow(split, f"{keys}, week_starting date, observed double, trend double, seasonal double, resid double")
 
 
 def demand_histogram(weekly: DataFrame, bins: int = 20) -> DataFrame:

@@ -146,6 +146,23 @@ def test_seasonal_decomposition_period_2(spark):
     assert all(abs(r["resid"]) < 1e-12 for r in rows[1:-1])
 
 
+def test_seasonal_decomposition_leaves_series_in_place(spark):
+    """Series of different lengths are split in the task that holds them, without a shuffle."""
+    weeks = [dt.date(2024, 1, 1) + dt.timedelta(days=7 * i) for i in range(9)]
+    hist = spark.createDataFrame(
+        [(1, i, weeks[:n], [(i * w) % 5 for w in range(n)]) for i, n in enumerate((9, 6, 5, 9, 7))],
+        "place_id bigint, item_id bigint, weeks array<date>, counts array<bigint>")
+    parts = X.seasonal_decomposition(hist, period=3)
+    assert "Exchange" not in parts._jdf.queryExecution().executedPlan().toString()
+    rows = parts.collect()
+    assert {i: sum(r["item_id"] == i for r in rows) for i in range(5)} == {0: 9, 1: 6, 2: 0, 3: 9, 4: 7}
+    for i in (0, 1, 3, 4):
+        own = sorted((r for r in rows if r["item_id"] == i), key=lambda r: r["week_starting"])
+        x = [r["observed"] for r in own]
+        assert [r["trend"] for r in own] == [None, *(pytest.approx(sum(x[j - 1:j + 2]) / 3) for j in range(1, len(x) - 1)), None]
+        assert sum(r["seasonal"] for r in own[:3]) == pytest.approx(0, abs=1e-12)
+
+
 @pytest.fixture(scope="module")
 def shop(spark):
     catalog = spark.createDataFrame([
