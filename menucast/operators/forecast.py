@@ -24,7 +24,8 @@ from menucast.operators.demand import SERIES
 OK, FIT_FAILED, NO_MODEL, INVALID = "ok", "fit_failed", "no_model", "invalid_request"
 DEFAULT_STEPS = 12
 STEPS_PER_RUN = 256
-SERIES_PER_FIT = 256  # bounds the memory of one fit
+# Bounds the memory of one fit. The last few series of a fit to converge cost as much for many series as for few.
+SERIES_PER_FIT = 2048
 
 MODEL_SCHEMA = (
     "place_id bigint, item_id bigint, p int, d int, q int, ar array<double>, ma array<double>, "

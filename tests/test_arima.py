@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,6 +116,16 @@ def test_spark_fit_isolates_failures(spark):
         assert by_key[i]["loglike"] == pytest.approx(direct.loglike[i], rel=1e-9)
 
 
+def test_many_series_are_fitted_together():
+    """A thousand series share one fit, and each comes out as it does on its own."""
+    counts = np.random.default_rng(6).poisson(4, (1000, 30))
+    rows = pd.DataFrame({"place_id": 1, "item_id": np.arange(1000), "counts": list(counts)})
+    (fitted,) = FC._fit_partition((1, 1, 1), [])(iter([rows]))
+    assert len(fitted) == 1000
+    alone = A.fit_arima(counts[:20], 1, 1)
+    assert np.allclose(fitted["loglike"][:20], alone.loglike, rtol=1e-8)
+
+
 def test_fits_reach_the_best_of_random_starts(spark, sf001):
     """Of a fixed sample of series, nearly all are within 0.1 of the best log-likelihood that eight random starts find."""
     hist = DJ.series_history_job(spark, sf001).where(F.expr("size(filter(counts, c -> c > 0)) >= 20"))
