@@ -56,19 +56,19 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         words = [t.replace("\n", " ").split(" ") for t in texts]
+        kept = len(self.known)
         new = set().union(*words).difference(self.known)
         stems = {w: w.rstrip(CLOSING) for w in new}
         closed = {w: stem for w, stem in stems.items() if len(stem) < len(w) and only_letters(stem)}
         parts = new.difference(closed).union(closed.values(), (w[len(stem):] for w, stem in closed.items()))
-        parts.difference_update(self.known)
-        self._learn(parts)
+        self._learn(parts.difference(self.known))  # looks up the parts; difference_update would walk through all known words
         for w, stem in closed.items():
             self.known[w] = self.known[stem] + self.known[w[len(stem):]]
         known = self.known.__getitem__
         ids = [b"".join(map(known, ws)) for ws in words]
         if len(self.known) > CACHED_WORDS:
-            for w in new | parts:
-                self.known.pop(w, None)
+            while len(self.known) > kept:  # the latest words go first
+                self.known.popitem()
         return ids
 
     def _learn(self, words: Iterable[str]) -> None:
