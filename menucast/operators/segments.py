@@ -1,7 +1,9 @@
 """Shopper segments: k-means on the sparse feature vectors, and item rankings.
 
-Clustering uses MLlib's distributed k-means, one fit per start, keeping the
-start with the lowest within-cluster sum of squares. Cluster numbers are then
+MLlib's k-means|| chooses the first centres of each start. All starts then improve
+together, one pass over the shoppers at a time. Centres stay in files between passes:
+tasks read them from there, so Spark's driver only gets a few numbers per cluster.
+The start with the lowest within-cluster sum of squares is kept. Cluster numbers are then
 made independent of the starts by renumbering clusters in ascending order of
 their smallest member id. Centres, sizes and costs are recomputed from the
 final assignment with Spark aggregations; assignment to given centres is a
@@ -10,9 +12,12 @@ JVM-side expression over each shopper's sparse entries.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.linalg import VectorUDT
@@ -20,12 +25,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from menucast.sources.store import new_run_id, store_root, write_run
+from menucast.sources.store import new_run_id, open_folder, store_root, write_run
 
 DEFAULT_K, DEFAULT_SEED, DEFAULT_STARTS, DEFAULT_MAX_ITER = 8, 42, 10, 300
 # Multiples of 2^-24 add up exactly to sums of 5e8, in whatever order tasks deliver them.
 STEPS_PER_UNIT = float(1 << 24)
-
+# Rows of a centre table that are no feature: how many shoppers chose the centre, and their squared distances to the one before.
+MEMBERS, COST = -1, -2
+CENTRE_ROWS = "start int, cluster int, feature_idx int, value double"
 
 ML_VECTORS = StructType([StructField("user_id", StringType()), StructField("features", VectorUDT())])
 
@@ -33,18 +40,125 @@ ML_VECTORS = StructType([StructField("user_id", StringType()), StructField("feat
 def as_ml_vectors(vectors: DataFrame) -> DataFrame:
     """``(user_id, size, indices, values)`` rows as MLlib sparse vectors.
 
-    The fields of a sparse vector (type 0) are written as a table and read back
-    under MLlib's vector type, so no row passes through Python. Values are rounded
-    to 24 binary places: the means of unchanged clusters then stay equal to the last
-    bit, and k-means sees that no centre moves.
+    Values are rounded to 24 binary places: the means of unchanged clusters then stay
+    equal to the last bit, and k-means sees that no centre moves.
+    """
+    return store_ml_vectors(vectors.withColumn("values", F.transform("values", lambda v: F.rint(v * STEPS_PER_UNIT) / STEPS_PER_UNIT)))
+
+
+def store_ml_vectors(vectors: DataFrame) -> DataFrame:
+    """Write the fields of sparse vectors (type 0) as a table and read it back under MLlib's vector type.
+
+    So no row passes through Python.
     """
     spark = vectors.sparkSession
-    values = F.transform("values", lambda v: F.rint(v * STEPS_PER_UNIT) / STEPS_PER_UNIT)
-    fields = F.struct(F.lit(0).cast("tinyint").alias("type"), "size", "indices", values.alias("values"))
+    fields = F.struct(F.lit(0).cast("tinyint").alias("type"), "size", "indices", "values")
     path = write_run(vectors.select("user_id", fields.alias("features")), store_root(spark), "tables/segment_vectors", new_run_id())
     return spark.read.schema(ML_VECTORS).parquet(path)
 
 
+def centre_rows(start: int, cluster: np.ndarray, feature: np.ndarray, value: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([*(pa.array(c.astype(np.int32)) for c in (np.full(len(cluster), start), cluster, feature)), pa.array(value)],
+                                      ["start", "cluster", "feature_idx", "value"])
+
+
+def read_centres(path: str, starts: list[int], k: int, size: int) -> dict[int, np.ndarray]:
+    """The centres of some starts from a stored centre table, one column per cluster; absent clusters are infinitely far away."""
+    import pyarrow.parquet as pq
+
+    store, folder = open_folder(path)
+    rows = pq.read_table(folder, filesystem=store, partitioning=None, filters=[("start", "in", starts), ("feature_idx", ">=", MEMBERS)])
+    start, cluster, feature, value = (rows[c].to_numpy() for c in ("start", "cluster", "feature_idx", "value"))
+    found = {}
+    for s in starts:
+        mine = start == s
+        centres = np.zeros((size, k))
+        centres[:, np.setdiff1d(np.arange(k), cluster[mine])] = np.inf
+        mine &= feature >= 0
+        centres[feature[mine], cluster[mine]] = value[mine]
+        found[s] = centres
+    return found
+
+
+def next_centres(vectors: DataFrame, path: str, starts: list[int], k: int, size: int) -> DataFrame:
+    """One k-means pass: the means of the shoppers nearest to each centre stored at ``path``, as a centre table."""
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centres = read_centres(path, starts, k, size)
+        clusters = {s: np.flatnonzero(np.isfinite(c[0])) for s, c in centres.items()}
+        centres = {s: np.ascontiguousarray(c[:, clusters[s]]) for s, c in centres.items()}
+        norms = {s: (c * c).sum(axis=0) for s, c in centres.items()}
+        sums = {s: np.zeros(c.size) for s, c in centres.items()}
+        members = {s: np.zeros(c.shape[1]) for s, c in centres.items()}
+        costs = {s: np.zeros(c.shape[1]) for s, c in centres.items()}
+        for batch in batches:
+            n = batch.num_rows
+            if not n:
+                continue
+            lengths = np.asarray(pa.compute.list_value_length(batch.column("indices")))
+            feature, value = (batch.column(c).flatten().to_numpy() for c in ("indices", "values"))
+            shopper = np.repeat(np.arange(n), lengths)
+            filled = lengths > 0
+            firsts = (np.cumsum(lengths) - lengths)[filled]
+            norm = np.bincount(shopper, value * value, n)
+            for s, c in centres.items():
+                distance = np.tile(norms[s], (n, 1))
+                if len(firsts):
+                    distance[filled] -= 2 * np.add.reduceat(c[feature] * value[:, None], firsts, axis=0)
+                nearest = distance.argmin(axis=1)
+                np.add.at(sums[s], feature * c.shape[1] + nearest[shopper], value)
+                members[s] += np.bincount(nearest, minlength=c.shape[1])
+                costs[s] += np.bincount(nearest, np.maximum(distance[np.arange(n), nearest] + norm, 0), c.shape[1])
+        for s, c in centres.items():
+            at = np.flatnonzero(sums[s])
+            chosen = np.flatnonzero(members[s])
+            yield centre_rows(s, clusters[s][np.concatenate([at % c.shape[1], chosen, chosen])],
+                              np.concatenate([at // c.shape[1], np.full(len(chosen), MEMBERS), np.full(len(chosen), COST)]),
+                              np.concatenate([sums[s][at], members[s][chosen], costs[s][chosen]]))
+
+    sums = vectors.mapInArrow(add_up, CENTRE_ROWS).groupBy("start", "cluster", "feature_idx").agg(F.sum("value").alias("value"))
+    count = F.max(F.when(F.col("feature_idx") == MEMBERS, F.col("value"))).over(Window.partitionBy("start", "cluster"))
+    return sums.select("start", "cluster", "feature_idx", F.when(F.col("feature_idx") >= 0, F.col("value") / count).otherwise(F.col("value")).alias("value"))
+
+
+def improve_centres(vectors: DataFrame, first: DataFrame, k: int, size: int, max_iter: int, tol: float) -> tuple[DataFrame, float]:
+    """Repeat :func:`next_centres` for every start of ``first`` until none of its centres moves by more than ``tol``.
+
+    Returns the centres (cluster, feature_idx, value) and the cost of the best start. A centre that no shopper chose stays where it is.
+    """
+    spark = vectors.sparkSession
+
+    def store(centres: DataFrame) -> str:
+        return write_run(centres, store_root(spark), "tables/segment_passes", new_run_id())
+
+    path = store(first)
+    active = sorted(r[0] for r in first.select("start").distinct().collect())
+    best: tuple[float, int, str] | None = None
+    for done in range(1, max_iter + 1):
+        old, new_path = spark.read.parquet(path), store(next_centres(vectors, path, active, k, size))
+        new = spark.read.parquet(new_path)
+        step = new.withColumn("new", F.lit(1)).unionByName(
+            old.where(F.col("start").isin(active)).withColumn("value", -F.col("value")).withColumn("new", F.lit(0)))
+        is_feature = F.col("feature_idx") >= 0
+        moves = step.groupBy("start", "cluster", "feature_idx").agg(
+            F.sum("value").alias("by"), F.max("new").alias("new"), F.sum(F.when(F.col("new") == 1, F.col("value"))).alias("value")).groupBy("start", "cluster").agg(
+            F.coalesce(F.sum(F.when(is_feature, F.col("by") * F.col("by"))), F.lit(0.0)).alias("moved"), F.max("new").alias("new"),
+            F.sum(F.when(F.col("feature_idx") == COST, F.col("value"))).alias("cost")).collect()
+        left = [(r["start"], r["cluster"]) for r in moves if not r["new"]]
+        if left:
+            kept = spark.createDataFrame(left, "start int, cluster int")
+            new_path = store(new.unionByName(old.where(F.col("feature_idx") != COST).join(F.broadcast(kept), ["start", "cluster"])))
+        moving = {r["start"] for r in moves if r["new"] and r["moved"] > tol * tol}
+        for s in active:
+            if s not in moving or done == max_iter:
+                cost = sum(r["cost"] for r in moves if r["start"] == s and r["new"])
+                best = min(best or (cost, s, new_path), (cost, s, new_path))
+        path, active = new_path, [s for s in active if s in moving]
+        if not active:
+            break
+    cost, start, path = best
+    return spark.read.parquet(path).where((F.col("start") == start) & (F.col("feature_idx") >= MEMBERS)).drop("start"), cost
+
+
 @dataclass
 class SegmentFit:
     """Result of :func:`fit_segments`: the MLlib model and the renumbered tables."""
@@ -70,18 +184,28 @@ def fit_segments(
     Start ``i`` uses seed ``seed + i``. ``tol = 0`` iterates until no centre
     moves (or ``max_iter``), so the centres are the means of the final
     assignment. The vectors are persisted once and shared by all starts;
-    ``parallel_starts`` fits run as concurrent Spark jobs.
+    the first centres of ``parallel_starts`` starts are chosen by concurrent Spark jobs.
     """
+    spark = vectors.sparkSession
     data = as_ml_vectors(vectors).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        def run(i: int):
-            km = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=tol, featuresCol="features")
-            model = km.fit(data)
-            return model.summary.trainingCost, i, model
+        def begin(i: int) -> pa.RecordBatch:
+            centres = np.array(KMeans(k=k, seed=seed + i, maxIter=0, featuresCol="features").fit(data).clusterCenters())
+            cluster, feature = np.nonzero(centres)
+            every = np.arange(len(centres))
+            return centre_rows(i, np.append(cluster, every), np.append(feature, np.full(len(every), MEMBERS)),
+                               np.append(centres[cluster, feature], np.zeros(len(every))))
 
         with ThreadPoolExecutor(max_workers=max(1, parallel_starts)) as pool:
-            fits = list(pool.map(run, range(starts)))
-        best_cost, _, model = min(fits, key=lambda f: (f[0], f[1]))
+            first = spark.createDataFrame(pa.concat_tables(pa.Table.from_batches([b]) for b in pool.map(begin, range(starts))))
+        size = vectors.agg(F.max("size")).collect()[0][0]
+        entries = data.select(F.unwrap_udt("features").alias("f")).select("f.indices", "f.values")
+        centres, best_cost = improve_centres(entries, first, k, size, max_iter, tol)
+        # Every centre is a cluster of its own, which makes them an MLlib model.
+        points = store_ml_vectors(centres.groupBy("cluster").agg(F.sort_array(F.collect_list(
+            F.when(F.col("feature_idx") >= 0, F.struct("feature_idx", "value")))).alias("e")).select(
+            F.col("cluster").cast("string").alias("user_id"), F.lit(size).alias("size"), F.col("e.feature_idx").alias("indices"), F.col("e.value").alias("values")))
+        model = KMeans(k=k, seed=seed, initMode="random", maxIter=0, featuresCol="features").fit(points)
         raw = model.transform(data).select("user_id", F.col("prediction").cast("int").alias("model_cluster"))
         raw = raw.checkpoint(eager=True)
     finally:

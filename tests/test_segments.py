@@ -67,3 +67,47 @@ def test_sums_do_not_depend_on_the_order_of_shoppers(spark):
     stored = np.array([r.features.values[0] for r in S.as_ml_vectors(vectors).orderBy("user_id").collect()])
     assert len({float(np.cumsum(np.random.default_rng(i).permutation(stored))[-1]) for i in range(20)}) == 1
     assert np.allclose(np.sort(stored), np.sort(values), rtol=0, atol=1e-7)
+
+
+def test_centres_improve_in_files_as_plain_k_means_would(spark):
+    """Made-up shoppers, one of them without entries, and a centre too far away for anyone."""
+    rng = np.random.default_rng(5)
+    dense = np.round(rng.lognormal(size=(300, 6)) * (rng.random((300, 6)) < 0.5) * 1024) / 1024
+    dense[7] = 0
+    rows = [([int(i) for i in np.flatnonzero(v)], [float(x) for x in v[v != 0]]) for v in dense]
+    first = {0: dense[[1, 2, 3]], 1: np.stack([dense[4], dense[5], np.full(6, 1e6)])}
+    best = None
+    for start, centres in first.items():
+        centres = centres.copy()
+        while True:
+            distance = ((dense[:, None] - centres) ** 2).sum(axis=2)
+            nearest = distance.argmin(axis=1)
+            new = np.array([dense[nearest == c].mean(axis=0) if (nearest == c).any() else centres[c] for c in range(3)])
+            if np.allclose(new, centres, rtol=0, atol=1e-12):
+                break
+            centres = new
+        best = min(best or (np.inf,), (distance.min(axis=1).sum(), start, centres.tolist()))
+    table = spark.createDataFrame([(s, c, f, float(v)) for s, cs in first.items() for c, centre in enumerate(cs) for f, v in [(S.MEMBERS, 0), *enumerate(centre)]],
+                                  S.CENTRE_ROWS)
+    vectors = spark.createDataFrame(rows, "indices array<int>, values array<double>").repartition(3)
+
+    def improved(centres) -> tuple[np.ndarray, float]:
+        found, cost = S.improve_centres(vectors, centres, 3, 6, 100, 0.0)
+        got = np.zeros((3, 6))
+        for r in found.where("feature_idx >= 0").collect():
+            got[r["cluster"], r["feature_idx"]] = r["value"]
+        return got, cost
+
+    got, cost = improved(table)
+    assert cost == pytest.approx(best[0]) and np.allclose(got, best[2])
+    assert (improved(table.where("start = 1"))[0][2] == 1e6).all()
+
+
+def test_spark_driver_gets_no_centres_while_they_improve(spark, monkeypatch):
+    """MLlib sends all centres to Spark's driver in each of its iterations, so it only chooses the first ones."""
+    iterations = []
+    plain = S.KMeans
+    monkeypatch.setattr(S, "KMeans", lambda **settings: iterations.append(settings["maxIter"]) or plain(**settings))
+    vectors = spark.createDataFrame([(f"u{i}", 2, [i % 2], [float(i)]) for i in range(1, 30)], "user_id string, size int, indices array<int>, values array<double>")
+    S.fit_segments(vectors, k=3, starts=2)
+    assert iterations and set(iterations) == {0}
