@@ -33,6 +33,8 @@ STEPS_PER_UNIT = float(1 << 24)
 # Rows of a centre table that are no feature: how many shoppers chose the centre, and their squared distances to the one before.
 MEMBERS, COST = -1, -2
 CENTRE_ROWS = "start int, cluster int, feature_idx int, value double"
+# Entries of shopper vectors that are compared with the centres at once; what is computed for them stays in a core's cache.
+BLOCK_ENTRIES = 16_384
 
 ML_VECTORS = StructType([StructField("user_id", StringType()), StructField("features", VectorUDT())])
 
@@ -80,8 +82,32 @@ def read_centres(path: str, starts: list[int], k: int, size: int) -> dict[int, n
     return found
 
 
-def next_centres(vectors: DataFrame, path: str, starts: list[int], k: int, size: int) -> DataFrame:
-    """One k-means pass: the means of the shoppers nearest to each centre stored at ``path``, as a centre table."""
+def pack_vectors(vectors: DataFrame) -> DataFrame:
+    """Blocks of about ``BLOCK_ENTRIES`` entries: how many each shopper has, and their features and values, as plain bytes.
+
+    Every k-means pass sends all vectors to Python, which takes far longer for lists than for a few blocks.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            lengths = np.asarray(pa.compute.list_value_length(batch.column("indices")), np.int32)
+            feature, value = (batch.column(c).flatten().to_numpy() for c in ("indices", "values"))
+            ends = np.cumsum(lengths, dtype=np.int64)
+            firsts = np.flatnonzero(np.diff(ends // BLOCK_ENTRIES, prepend=-1))
+            for first, end in zip(firsts, [*firsts[1:], len(lengths)], strict=True):
+                entries = slice(ends[first] - lengths[first], ends[end - 1])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([a.tobytes()], pa.binary()) for a in (lengths[first:end], feature[entries], value[entries])], ["lengths", "features", "values"])
+
+    return vectors.select("indices", "values").mapInArrow(pack, "lengths binary, features binary, values binary")
+
+
+def next_centres(blocks: DataFrame, path: str, starts: list[int], k: int, size: int) -> DataFrame:
+    """One k-means pass: the means of the shoppers nearest to each centre stored at ``path``, as a centre table.
+
+    ``blocks`` holds the shoppers as :func:`pack_vectors` gives them.
+    """
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centres = read_centres(path, starts, k, size)
         clusters = {s: np.flatnonzero(np.isfinite(c[0])) for s, c in centres.items()}
@@ -90,12 +116,9 @@ def next_centres(vectors: DataFrame, path: str, starts: list[int], k: int, size:
         sums = {s: np.zeros(c.size) for s, c in centres.items()}
         members = {s: np.zeros(c.shape[1]) for s, c in centres.items()}
         costs = {s: np.zeros(c.shape[1]) for s, c in centres.items()}
-        for batch in batches:
-            n = batch.num_rows
-            if not n:
-                continue
-            lengths = np.asarray(pa.compute.list_value_length(batch.column("indices")))
-            feature, value = (batch.column(c).flatten().to_numpy() for c in ("indices", "values"))
+        for block in (row for batch in batches for row in zip(*batch.columns, strict=True)):
+            lengths, feature, value = (np.frombuffer(b.as_buffer(), t) for b, t in zip(block, (np.int32, np.int32, np.float64), strict=True))
+            n = len(lengths)
             shopper = np.repeat(np.arange(n), lengths)
             filled = lengths > 0
             firsts = (np.cumsum(lengths) - lengths)[filled]
@@ -103,7 +126,9 @@ def next_centres(vectors: DataFrame, path: str, starts: list[int], k: int, size:
             for s, c in centres.items():
                 distance = np.tile(norms[s], (n, 1))
                 if len(firsts):
-                    distance[filled] -= 2 * np.add.reduceat(c[feature] * value[:, None], firsts, axis=0)
+                    products = c.take(feature, axis=0)
+                    products *= value[:, None]
+                    distance[filled] -= 2 * np.add.reduceat(products, firsts, axis=0)
                 nearest = distance.argmin(axis=1)
                 np.add.at(sums[s], feature * c.shape[1] + nearest[shopper], value)
                 members[s] += np.bincount(nearest, minlength=c.shape[1])
@@ -115,7 +140,7 @@ def next_centres(vectors: DataFrame, path: str, starts: list[int], k: int, size:
                               np.concatenate([at // c.shape[1], np.full(len(chosen), MEMBERS), np.full(len(chosen), COST)]),
                               np.concatenate([sums[s][at], members[s][chosen], costs[s][chosen]]))
 
-    sums = vectors.mapInArrow(add_up, CENTRE_ROWS).groupBy("start", "cluster", "feature_idx").agg(F.sum("value").alias("value"))
+    sums = blocks.mapInArrow(add_up, CENTRE_ROWS).groupBy("start", "cluster", "feature_idx").agg(F.sum("value").alias("value"))
     count = F.max(F.when(F.col("feature_idx") == MEMBERS, F.col("value"))).over(Window.partitionBy("start", "cluster"))
     return sums.select("start", "cluster", "feature_idx", F.when(F.col("feature_idx") >= 0, F.col("value") / count).otherwise(F.col("value")).alias("value"))
 
@@ -130,33 +155,40 @@ def improve_centres(vectors: DataFrame, first: DataFrame, k: int, size: int, max
     def store(centres: DataFrame) -> str:
         return write_run(centres, store_root(spark), "tables/segment_passes", new_run_id())
 
+    def stored(path: str) -> DataFrame:
+        return spark.read.schema(CENTRE_ROWS).parquet(path)  # a known schema saves a Spark job per pass
+
     path = store(first)
     active = sorted(r[0] for r in first.select("start").distinct().collect())
+    blocks = pack_vectors(vectors).persist(StorageLevel.MEMORY_AND_DISK)
     best: tuple[float, int, str] | None = None
-    for done in range(1, max_iter + 1):
-        old, new_path = spark.read.parquet(path), store(next_centres(vectors, path, active, k, size))
-        new = spark.read.parquet(new_path)
-        step = new.withColumn("new", F.lit(1)).unionByName(
-            old.where(F.col("start").isin(active)).withColumn("value", -F.col("value")).withColumn("new", F.lit(0)))
-        is_feature = F.col("feature_idx") >= 0
-        moves = step.groupBy("start", "cluster", "feature_idx").agg(
-            F.sum("value").alias("by"), F.max("new").alias("new"), F.sum(F.when(F.col("new") == 1, F.col("value"))).alias("value")).groupBy("start", "cluster").agg(
-            F.coalesce(F.sum(F.when(is_feature, F.col("by") * F.col("by"))), F.lit(0.0)).alias("moved"), F.max("new").alias("new"),
-            F.sum(F.when(F.col("feature_idx") == COST, F.col("value"))).alias("cost")).collect()
-        left = [(r["start"], r["cluster"]) for r in moves if not r["new"]]
-        if left:
-            kept = spark.createDataFrame(left, "start int, cluster int")
-            new_path = store(new.unionByName(old.where(F.col("feature_idx") != COST).join(F.broadcast(kept), ["start", "cluster"])))
-        moving = {r["start"] for r in moves if r["new"] and r["moved"] > tol * tol}
-        for s in active:
-            if s not in moving or done == max_iter:
-                cost = sum(r["cost"] for r in moves if r["start"] == s and r["new"])
-                best = min(best or (cost, s, new_path), (cost, s, new_path))
-        path, active = new_path, [s for s in active if s in moving]
-        if not active:
-            break
+    try:
+        for done in range(1, max_iter + 1):
+            old, new_path = stored(path), store(next_centres(blocks, path, active, k, size))
+            new = stored(new_path)
+            step = new.withColumn("new", F.lit(1)).unionByName(
+                old.where(F.col("start").isin(active)).withColumn("value", -F.col("value")).withColumn("new", F.lit(0)))
+            is_feature = F.col("feature_idx") >= 0
+            moves = step.groupBy("start", "cluster", "feature_idx").agg(
+                F.sum("value").alias("by"), F.max("new").alias("new"), F.sum(F.when(F.col("new") == 1, F.col("value"))).alias("value")).groupBy("start", "cluster").agg(
+                F.coalesce(F.sum(F.when(is_feature, F.col("by") * F.col("by"))), F.lit(0.0)).alias("moved"), F.max("new").alias("new"),
+                F.sum(F.when(F.col("feature_idx") == COST, F.col("value"))).alias("cost")).collect()
+            left = [(r["start"], r["cluster"]) for r in moves if not r["new"]]
+            if left:
+                kept = spark.createDataFrame(left, "start int, cluster int")
+                new_path = store(new.unionByName(old.where(F.col("feature_idx") != COST).join(F.broadcast(kept), ["start", "cluster"])))
+            moving = {r["start"] for r in moves if r["new"] and r["moved"] > tol * tol}
+            for s in active:
+                if s not in moving or done == max_iter:
+                    cost = sum(r["cost"] for r in moves if r["start"] == s and r["new"])
+                    best = min(best or (cost, s, new_path), (cost, s, new_path))
+            path, active = new_path, [s for s in active if s in moving]
+            if not active:
+                break
+    finally:
+        blocks.unpersist()
     cost, start, path = best
-    return spark.read.parquet(path).where((F.col("start") == start) & (F.col("feature_idx") >= MEMBERS)).drop("start"), cost
+    return stored(path).where((F.col("start") == start) & (F.col("feature_idx") >= MEMBERS)).drop("start"), cost
 
 
 @dataclass

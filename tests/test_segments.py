@@ -103,6 +103,25 @@ def test_centres_improve_in_files_as_plain_k_means_would(spark):
     assert (improved(table.where("start = 1"))[0][2] == 1e6).all()
 
 
+def test_passes_send_shoppers_to_python_in_blocks(spark, monkeypatch):
+    """Made-up shoppers, every seventh without entries, in two partitions of several blocks each, and an empty partition."""
+    rows = [([], []) if i % 7 == 0 else (list(range(i % 30 + 1)), [float(i + j) for j in range(i % 30 + 1)]) for i in range(5000)]
+    vectors = spark.createDataFrame(rows, "indices array<int>, values array<double>").coalesce(2).union(
+        spark.createDataFrame([], "indices array<int>, values array<double>"))
+    sent = []
+    plain = S.next_centres
+    monkeypatch.setattr(S, "next_centres", lambda shoppers, *rest: sent.append(shoppers.collect()) or plain(shoppers, *rest))
+    first = spark.createDataFrame([(0, c, f, v) for c in range(2) for f, v in [(S.MEMBERS, 0.0), (0, 4000.0 * c)]], S.CENTRE_ROWS)
+    S.improve_centres(vectors, first, 2, 30, 2, 0.0)
+    assert 2 < len(sent[0]) < 20
+    found = []
+    for block in sent[0]:
+        lengths, features, values = (np.frombuffer(b, t) for b, t in zip(block, (np.int32, np.int32, np.float64), strict=True))
+        cuts = np.cumsum(lengths)[:-1]
+        found += [(f.tolist(), v.tolist()) for f, v in zip(np.split(features, cuts), np.split(values, cuts), strict=True)]
+    assert sorted(found) == sorted(rows)
+
+
 def test_spark_driver_gets_no_centres_while_they_improve(spark, monkeypatch):
     """MLlib sends all centres to Spark's driver in each of its iterations, so it only chooses the first ones."""
     iterations = []
